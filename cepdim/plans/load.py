@@ -6,11 +6,14 @@ Every load follows the same steps:
    in the run's work folder, because a frame that is anti-joined against a
    target would re-evaluate to nothing once its rows are appended;
 2. compute and stage the rows to insert into each target;
-3. append the address rows, then the reject rows.
-
-Both appends are insert-if-absent, so a rerun after a stop between them
-repairs the lagging table and a second run appends nothing.  The targets must
-have one writer at a time.
+3. append the reject rows, then the address rows.
+
+Both appends are insert-if-absent, so a second run appends nothing.  Rejects go
+first because they only remove not-found codes from the next pending set,
+which never changes any address row; so a rerun after a stop between the two
+appends inserts exactly the address rows the stopped run would have.  (The
+other order could hide a not-found code behind an address that another code
+returned.)  The targets must have one writer at a time.
 """
 
 from __future__ import annotations
@@ -113,8 +116,8 @@ def load_outcomes(
         new_rejects(staged.where(F.col("status") == "not_found"), rejects.keys(spark), run_ts),
         f"{work_dir}/new_rejects",
     )
-    addresses.append(addr_rows)
     rejects.append(reject_rows)
+    addresses.append(addr_rows)
     codes = (
         staged.select("request_code", "table_origin", "status")
         .join(addr_rows.select("request_code", F.lit(True).alias("_a")), "request_code", "left")
