@@ -80,17 +80,20 @@ def parsed_responses(best: DataFrame) -> DataFrame:
 def attach_geocodes(parsed: DataFrame, best_geo: DataFrame) -> DataFrame:
     """Attach ``geo_lat, geo_lon, geo_failed, matched`` of the best geocode to directory hits.
 
-    Only hits carry a search text, so only they take part in the join; the
-    other rows are added back with a union.  This keeps rows without a search
-    text out of the join, where their null keys would all meet in one task.
+    Only hits carry a search text.  Joining on the text alone would send every
+    other row, all with a null key, to the same task; instead the join key is
+    the pair (is a hit, text), where rows without a text use their own request
+    code in the second slot and a false first slot, so they never match and
+    stay spread over all tasks.
     """
     geo_cols = ["geo_lat", "geo_lon", "geo_failed", "matched"]
-    hits = parsed.where(F.col("geo_query").isNotNull())
-    others = parsed.where(F.col("geo_query").isNull())
-    for name, dtype in (("geo_lat", "double"), ("geo_lon", "double"), ("geo_failed", "boolean"), ("matched", "boolean")):
-        others = others.withColumn(name, F.lit(None).cast(dtype))
-    joined = hits.join(best_geo.select("geo_query", *geo_cols), "geo_query", "left")
-    return joined.unionByName(others)
+    keyed = parsed.withColumn("_geo_hit", F.col("geo_query").isNotNull()).withColumn(
+        "_geo_key", F.coalesce(F.col("geo_query"), F.col("request_code"))
+    )
+    geo = best_geo.select(
+        F.lit(True).alias("_geo_hit"), F.col("geo_query").alias("_geo_key"), *geo_cols
+    )
+    return keyed.join(geo, ["_geo_hit", "_geo_key"], "left").drop("_geo_hit", "_geo_key")
 
 
 def final_status(status: Column, geo_failed: Column) -> Column:

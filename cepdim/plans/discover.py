@@ -9,7 +9,7 @@ from cepdim.functions.codes import ascii_digit_count, is_kept_code, normalize_co
 from cepdim.operators.discovery import exclude_seen, first_codes
 from cepdim.operators.filters import kept_codes
 from cepdim.session import broadcast_if_small
-from cepdim.sources.codes import read_codes, read_source_codes
+from cepdim.sources.codes import active_sources, origin_of_rank, read_codes, read_source_codes
 from cepdim.sources.targets import read_seen_keys
 
 # Source ranks in [0, 62] fit in one bit of a long each, so the set of sources
@@ -49,9 +49,14 @@ def code_owner(source: DataFrame, catalog: DataFrame, addresses: DataFrame, reje
     holding it.  All sources are read in one scan of ``source``.
     """
     kept = kept_codes(read_source_codes(source, catalog))
-    active = catalog.where(F.col("active")).select("source_rank", "table_origin")
-    bounds = active.agg(F.min("source_rank").alias("lo"), F.max("source_rank").alias("hi")).first()
-    if bounds["lo"] is not None and bounds["lo"] >= 0 and bounds["hi"] < _MASK_BITS:
+    sources = active_sources(catalog)
+    if sources is not None:
+        ranks = [rank for rank, _, _ in sources]
+        lo, hi = (min(ranks), max(ranks)) if ranks else (None, None)
+    else:
+        bounds = catalog.where(F.col("active")).agg(F.min("source_rank").alias("lo"), F.max("source_rank").alias("hi")).first()
+        lo, hi = bounds["lo"], bounds["hi"]
+    if lo is not None and lo >= 0 and hi < _MASK_BITS:
         mask = F.expr("shiftleft(CAST(1 AS BIGINT), source_rank)")
         owners = kept.groupBy("zipcode").agg(
             F.min("source_rank").alias("source_rank"), F.bit_or(mask).alias("_mask")
@@ -62,6 +67,11 @@ def code_owner(source: DataFrame, catalog: DataFrame, addresses: DataFrame, reje
             F.min("source_rank").alias("source_rank"), F.count(F.lit(1)).alias("n_sources")
         )
     pending = exclude_seen(owners, addresses, rejects)
+    origin_of = origin_of_rank(catalog) if sources else None
+    if origin_of is not None:
+        return pending.select("zipcode", F.element_at(origin_of, F.col("source_rank")).alias("table_origin"),
+                              "source_rank", "n_sources")
+    active = catalog.where(F.col("active")).select("source_rank", "table_origin")
     return pending.join(broadcast_if_small(active), "source_rank").select(
         "zipcode", "table_origin", "source_rank", "n_sources"
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cepdim.functions.codes import code_text
@@ -21,33 +21,75 @@ def read_codes(source: DataFrame, column: str, origin_column: str = "table_origi
     return source.select(F.col("row_id"), F.col(origin_column).alias("table_origin"), raw.alias("raw_code"))
 
 
-def read_source_codes(source: DataFrame, catalog: DataFrame) -> DataFrame:
-    """``row_id, table_origin, source_rank, raw_code`` for every active catalog source in one scan.
+# Catalogs up to this many active sources are turned into literal expressions
+# (an IN filter pushed into the scan and a map from origin to rank); larger
+# ones are joined as a table instead.
+LITERAL_SOURCES = 1000
 
-    Each catalog row names the column to read for its origin, so the code is
-    picked per row with a ``CASE`` over the columns the catalog uses.  The
-    catalog is a configuration table (one row per scheduled source) and is
-    broadcast once its size is checked; rows of origins that are absent or
-    inactive are dropped by the inner join.
-    """
-    active = catalog.where(F.col("active")).select("table_origin", "source_rank", "code_column")
-    columns = sorted(r["code_column"] for r in active.select("code_column").distinct().collect())
+
+def active_sources(catalog: DataFrame, max_rows: int = LITERAL_SOURCES) -> list[tuple[int, str, str]] | None:
+    """``(source_rank, table_origin, code_column)`` of the active catalog rows, or None if more than ``max_rows``."""
+    active = catalog.where(F.col("active")).select("source_rank", "table_origin", "code_column")
+    rows = active.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return None
+    return sorted((r["source_rank"], r["table_origin"], r["code_column"]) for r in rows)
+
+
+def _code_choice(source: DataFrame, selector: str, columns: list[str]) -> Column:
     choice = None
     for name in columns:
         if name not in source.columns:
             raise ValueError(f"catalog names column {name!r}, which the source rows do not have")
         text = code_text(name, source.schema[name].dataType)
-        choice = (F.when(F.col("code_column") == name, text) if choice is None
-                  else choice.when(F.col("code_column") == name, text))
-    raw = choice if choice is not None else F.lit(None).cast("string")
-    used = sorted(set(columns))
+        test = F.col(selector) == name
+        choice = F.when(test, text) if choice is None else choice.when(test, text)
+    return choice if choice is not None else F.lit(None).cast("string")
+
+
+def read_source_codes(source: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``row_id, table_origin, source_rank, raw_code`` for every active catalog source in one scan.
+
+    Each catalog row names the column to read for its origin.  The catalog is
+    a small configuration table: once its size is checked it becomes literal
+    expressions, so the origin filter is pushed into the Parquet scan and no
+    join is needed.  A very large catalog is broadcast after a size check, or
+    joined with a shuffle.  Rows of absent or inactive origins are dropped.
+    """
+    sources = active_sources(catalog)
+    if sources is not None:
+        columns = sorted({column for _, _, column in sources})
+        origins = [origin for _, origin, _ in sources]
+        column_of = F.create_map(*[F.lit(x) for _, origin, column in sources for x in (origin, column)]) if sources else None
+        rank_of = F.create_map(*[F.lit(x) for rank, origin, _ in sources for x in (origin, rank)]) if sources else None
+        rows = source.select("row_id", "table_origin", *columns).where(F.col("table_origin").isin(origins))
+        if not sources:
+            return rows.select("row_id", "table_origin", F.lit(None).cast("int").alias("source_rank"),
+                               F.lit(None).cast("string").alias("raw_code"))
+        picked = rows.withColumn("code_column", F.element_at(column_of, F.col("table_origin")))
+        return picked.select(
+            "row_id",
+            "table_origin",
+            F.element_at(rank_of, F.col("table_origin")).cast("int").alias("source_rank"),
+            _code_choice(source, "code_column", columns).alias("raw_code"),
+        )
+    active = catalog.where(F.col("active")).select("table_origin", "source_rank", "code_column")
+    columns = sorted(r["code_column"] for r in active.select("code_column").distinct().collect())
     return (
-        source.select("row_id", "table_origin", *used)
+        source.select("row_id", "table_origin", *columns)
         .join(broadcast_if_small(active), "table_origin")
-        .select("row_id", "table_origin", "source_rank", raw.alias("raw_code"))
+        .select("row_id", "table_origin", "source_rank", _code_choice(source, "code_column", columns).alias("raw_code"))
     )
 
 
+def origin_of_rank(catalog: DataFrame) -> Column | None:
+    """A map from ``source_rank`` to ``table_origin`` of the active sources, or None for a large catalog."""
+    sources = active_sources(catalog)
+    if not sources:
+        return None
+    return F.create_map(*[F.lit(x) for rank, origin, _ in sources for x in (rank, origin)])
+
+
 def tag_origin(codes: DataFrame, project: str, dataset: str, table: str) -> DataFrame:
     """Attach the qualified source name ``project.dataset.table`` as ``table_origin``."""
     return codes.withColumn("table_origin", F.lit(f"{project}.{dataset}.{table}"))
