@@ -47,6 +47,18 @@ def _targets(spark: SparkSession, t: TableSet, name: str) -> tuple[Target, Targe
     return addresses, rejects, work
 
 
+def _owner(t: TableSet) -> DataFrame:
+    return discover.code_owner(t.source_rows, t.source_catalog, t.address_dim, t.code_rejects)
+
+
+def _pending(t: TableSet, column: str = "postal_code") -> DataFrame:
+    return discover.pending_codes(t.source_rows, t.address_dim, t.code_rejects, column)
+
+
+def _resolved(t: TableSet, run_ts: datetime | str) -> DataFrame:
+    return resolve.resolve_codes(_owner(t), t.lookup_responses, t.geo_results, run_ts)
+
+
 # ---------------------------------------------------------------- codes
 
 
@@ -99,21 +111,20 @@ def read_seen_keys(spark: SparkSession, root: str) -> DataFrame:
 def exclude_known(spark: SparkSession, root: str) -> DataFrame:
     """Distinct kept codes that are not address keys."""
     t = TableSet(spark, root)
-    codes = distinct_codes(spark, root).select("zipcode")
-    return discovery.exclude_known(codes, t.address_dim)
+    codes = discovery.distinct_codes(filters.kept_codes(source_codes.read_codes(t.source_rows, "postal_code")))
+    return discovery.exclude_known(codes.select("zipcode"), t.address_dim)
 
 
 def exclude_rejected(spark: SparkSession, root: str) -> DataFrame:
     """Distinct kept codes that are not reject keys."""
     t = TableSet(spark, root)
-    codes = distinct_codes(spark, root).select("zipcode")
-    return discovery.exclude_rejected(codes, t.code_rejects)
+    codes = discovery.distinct_codes(filters.kept_codes(source_codes.read_codes(t.source_rows, "postal_code")))
+    return discovery.exclude_rejected(codes.select("zipcode"), t.code_rejects)
 
 
 def pending_codes(spark: SparkSession, root: str, column: str = "postal_code") -> DataFrame:
     """Distinct normalised codes of the source column that neither target holds."""
-    t = TableSet(spark, root)
-    return discover.pending_codes(t.source_rows, t.address_dim, t.code_rejects, column)
+    return _pending(TableSet(spark, root), column)
 
 
 def first_codes(spark: SparkSession, root: str, n: int = ROUND_SIZE) -> DataFrame:
@@ -130,8 +141,7 @@ def pending_codes_limit_first(spark: SparkSession, root: str, n: int = ROUND_SIZ
 
 def code_owner(spark: SparkSession, root: str) -> DataFrame:
     """The pending set over all active catalog sources, each code owned by its earliest source."""
-    t = TableSet(spark, root)
-    return discover.code_owner(t.source_rows, t.source_catalog, t.address_dim, t.code_rejects)
+    return _owner(TableSet(spark, root))
 
 
 def pending_by_source(spark: SparkSession, root: str) -> DataFrame:
@@ -161,7 +171,7 @@ def pending_count_estimate(spark: SparkSession, root: str, column: str = "postal
 def stamp_ingestion(spark: SparkSession, root: str, run_ts: datetime | str = "2026-12-31T23:30:00.5-05:00") -> DataFrame:
     """Pending codes with the UTC load date and time of day of one run timestamp."""
     day, hour = ingestion_stamps(run_ts)
-    return pending_codes(spark, root).select("zipcode", day, hour)
+    return _pending(TableSet(spark, root)).select("zipcode", day, hour)
 
 
 # ---------------------------------------------------------------- batches
@@ -169,12 +179,12 @@ def stamp_ingestion(spark: SparkSession, root: str, run_ts: datetime | str = "20
 
 def assign_batches(spark: SparkSession, root: str, size: int = BATCH_SIZE, drop_partial: bool = False) -> DataFrame:
     """The pending set cut into numbered batches of ``size`` per origin."""
-    return batches.assign_batches(code_owner(spark, root), size, drop_partial)
+    return batches.assign_batches(_owner(TableSet(spark, root)), size, drop_partial)
 
 
 def pack_batches(spark: SparkSession, root: str, size: int = BATCH_SIZE) -> DataFrame:
     """One code-list message per batch of the pending set."""
-    return batches.pack_batches(batches.assign_batches(code_owner(spark, root), size))
+    return batches.pack_batches(batches.assign_batches(_owner(TableSet(spark, root)), size))
 
 
 def dispatch_table_request(
@@ -284,13 +294,14 @@ def choose_coordinates(spark: SparkSession, root: str) -> DataFrame:
 
 def lookup_addresses(spark: SparkSession, root: str) -> DataFrame:
     """Each pending code with at most one directory response."""
-    return lookups.lookup_addresses(pending_codes(spark, root), TableSet(spark, root).lookup_responses)
+    t = TableSet(spark, root)
+    return lookups.lookup_addresses(_pending(t), t.lookup_responses)
 
 
 def lookup_geocodes(spark: SparkSession, root: str) -> DataFrame:
     """Each pending directory hit with its search text and at most one geocoder result."""
     t = TableSet(spark, root)
-    codes = pending_codes(spark, root).select(F.col("zipcode").alias("request_code"))
+    codes = _pending(t).select(F.col("zipcode").alias("request_code"))
     hits = lookups.parsed_responses(codes.join(lookups.best_responses(t.lookup_responses), "request_code")).where(
         F.col("geo_query").isNotNull()
     )
@@ -302,19 +313,19 @@ def lookup_geocodes(spark: SparkSession, root: str) -> DataFrame:
 
 def resolve_codes(spark: SparkSession, root: str, run_ts: datetime | str = RUN_TS) -> DataFrame:
     """Status and, for hits, the full address row of every code of the pending set."""
-    t = TableSet(spark, root)
-    return resolve.resolve_codes(code_owner(spark, root), t.lookup_responses, t.geo_results, run_ts)
+    return _resolved(TableSet(spark, root), run_ts)
 
 
 def directory_requests(spark: SparkSession, root: str) -> DataFrame:
     """Pending codes the directory must be asked (again), with the reason."""
-    return resolve.directory_requests(code_owner(spark, root), TableSet(spark, root).lookup_responses)
+    t = TableSet(spark, root)
+    return resolve.directory_requests(_owner(t), t.lookup_responses)
 
 
 def geocode_requests(spark: SparkSession, root: str) -> DataFrame:
     """Search texts the geocoder must be asked (again) for pending hits."""
     t = TableSet(spark, root)
-    return resolve.geocode_requests(code_owner(spark, root), t.lookup_responses, t.geo_results)
+    return resolve.geocode_requests(_owner(t), t.lookup_responses, t.geo_results)
 
 
 def code_mismatches(spark: SparkSession, root: str) -> DataFrame:
@@ -345,7 +356,7 @@ def fetch_lookups(spark: SparkSession, root: str, partitions: int = 8) -> DataFr
 
 def _timed_outcomes(spark: SparkSession, root: str, run_ts: datetime | str) -> tuple[DataFrame, float, float]:
     started = time.time()
-    staged = load.stage(resolve_codes(spark, root, run_ts), new_work_dir(spark, "resolve") + "/outcomes")
+    staged = load.stage(_resolved(TableSet(spark, root), run_ts), new_work_dir(spark, "resolve") + "/outcomes")
     return staged, started, time.time()
 
 
@@ -357,12 +368,12 @@ def run_summary(spark: SparkSession, root: str, run_ts: datetime | str = RUN_TS)
 
 def outcome_counts(spark: SparkSession, root: str, run_ts: datetime | str = RUN_TS) -> DataFrame:
     """Codes of a refresh per source table and status."""
-    return load.outcome_counts(resolve_codes(spark, root, run_ts))
+    return load.outcome_counts(_resolved(TableSet(spark, root), run_ts))
 
 
 def still_pending(spark: SparkSession, root: str, run_ts: datetime | str = RUN_TS) -> DataFrame:
     """Codes a refresh leaves in neither target, with the reason."""
-    return load.still_pending(resolve_codes(spark, root, run_ts))
+    return load.still_pending(_resolved(TableSet(spark, root), run_ts))
 
 
 # ---------------------------------------------------------------- loads
@@ -372,7 +383,7 @@ def merge_addresses(spark: SparkSession, root: str, run_ts: datetime | str = RUN
     """Insert the found rows of a resolve run into the dimension; returns the inserted rows."""
     t = TableSet(spark, root)
     addresses, rejects, work = _targets(spark, t, "merge-addresses")
-    outcomes = load.stage(resolve_codes(spark, root, run_ts), f"{work}/outcomes")
+    outcomes = load.stage(_resolved(t, run_ts), f"{work}/outcomes")
     rows = load.stage(
         merge.new_addresses(outcomes.where(F.col("status") == "found"), addresses.keys(spark)),
         f"{work}/new_addresses",
@@ -385,7 +396,7 @@ def merge_rejects(spark: SparkSession, root: str, run_ts: datetime | str = RUN_T
     """Insert the not-found codes of a resolve run into the reject table; returns the inserted rows."""
     t = TableSet(spark, root)
     addresses, rejects, work = _targets(spark, t, "merge-rejects")
-    outcomes = load.stage(resolve_codes(spark, root, run_ts), f"{work}/outcomes")
+    outcomes = load.stage(_resolved(t, run_ts), f"{work}/outcomes")
     rows = load.stage(
         merge.new_rejects(outcomes.where(F.col("status") == "not_found"), rejects.keys(spark), run_ts),
         f"{work}/new_rejects",

@@ -102,27 +102,19 @@ def final_status(status: Column, geo_failed: Column) -> Column:
 
 
 def choose_coordinates(df: DataFrame) -> DataFrame:
-    """Add ``latitude, longitude, openstreetmap_flag`` for directory hits.
+    """Replace ``latitude, longitude`` with the chosen pair and add ``openstreetmap_flag``.
 
     The geocoder's pair is taken when its best result matched, otherwise the
     directory's own text converted to ``decimal(38,9)``.  The pair is chosen as
     a whole, never one coordinate from each source.
     """
     matched = F.coalesce(F.col("matched"), F.lit(False))
-    return (
-        df.withColumn(
-            "latitude_out",
-            F.when(matched, coordinate_from_double(F.col("geo_lat"))).otherwise(to_coordinate(F.col("latitude"))),
-        )
-        .withColumn(
-            "longitude_out",
-            F.when(matched, coordinate_from_double(F.col("geo_lon"))).otherwise(to_coordinate(F.col("longitude"))),
-        )
-        .withColumn("openstreetmap_flag", matched)
-        .drop("latitude", "longitude")
-        .withColumnRenamed("latitude_out", "latitude")
-        .withColumnRenamed("longitude_out", "longitude")
-    )
+    chosen = {
+        "latitude": F.when(matched, coordinate_from_double(F.col("geo_lat"))).otherwise(to_coordinate(F.col("latitude"))),
+        "longitude": F.when(matched, coordinate_from_double(F.col("geo_lon"))).otherwise(to_coordinate(F.col("longitude"))),
+    }
+    others = [F.col(c) for c in df.columns if c not in chosen and c != "openstreetmap_flag"]
+    return df.select(*others, *[v.alias(k) for k, v in chosen.items()], matched.alias("openstreetmap_flag"))
 
 
 def classified_responses(responses: DataFrame, geocodes: DataFrame) -> DataFrame:

@@ -48,8 +48,8 @@ def code_owner(source: DataFrame, catalog: DataFrame, addresses: DataFrame, reje
     ``source_rank`` holding it) and ``n_sources``, the number of active sources
     holding it.  All sources are read in one scan of ``source``.
     """
-    kept = kept_codes(read_source_codes(source, catalog))
     sources = active_sources(catalog)
+    kept = kept_codes(read_source_codes(source, catalog, sources))
     if sources is not None:
         ranks = [rank for rank, _, _ in sources]
         lo, hi = (min(ranks), max(ranks)) if ranks else (None, None)
@@ -67,7 +67,7 @@ def code_owner(source: DataFrame, catalog: DataFrame, addresses: DataFrame, reje
             F.min("source_rank").alias("source_rank"), F.count(F.lit(1)).alias("n_sources")
         )
     pending = exclude_seen(owners, addresses, rejects)
-    origin_of = origin_of_rank(catalog) if sources else None
+    origin_of = origin_of_rank(sources) if sources else None
     if origin_of is not None:
         return pending.select("zipcode", F.element_at(origin_of, F.col("source_rank")).alias("table_origin"),
                               "source_rank", "n_sources")
@@ -83,7 +83,7 @@ def pending_by_source(source: DataFrame, catalog: DataFrame, addresses: DataFram
     One row per ``(table_origin, zipcode)`` with the source's rank and the number
     of its rows giving the code.
     """
-    kept = kept_codes(read_source_codes(source, catalog))
+    kept = kept_codes(read_source_codes(source, catalog, active_sources(catalog)))
     per_source = kept.groupBy("table_origin", "source_rank", "zipcode").agg(F.count(F.lit(1)).alias("rows"))
     return exclude_seen(per_source, addresses, rejects).select("table_origin", "zipcode", "source_rank", "rows")
 
@@ -147,22 +147,30 @@ def source_coverage(source: DataFrame, addresses: DataFrame, rejects: DataFrame,
 def pending_count_estimate(
     source: DataFrame, addresses: DataFrame, rejects: DataFrame, column: str = "postal_code", rsd: float = 0.01
 ) -> DataFrame:
-    """A fast per-source estimate of the number of distinct pending codes.
-
-    Each row is marked seen or not with one join against the seen keys, and the
-    pending codes of each origin go into a HyperLogLog++ sketch
-    (``approx_count_distinct`` with relative standard deviation ``rsd``), so no
-    shuffle of (origin, code) pairs is needed.  ``rows`` is exact.
+    """A per-source estimate of the number of distinct pending codes, with the exact row count.
+
+    One scan: rows are reduced to one row per (origin, kept code) by a hash
+    aggregate with a map-side partial step (dropped rows fold into one null-code
+    row per origin), marked seen or not with one join, and the pending codes of
+    each origin go into a HyperLogLog++ sketch (``approx_count_distinct`` with
+    relative standard deviation ``rsd``), so the last step merges small fixed-size
+    sketches instead of shuffling codes.  Origins without a kept row are left out.
     """
     raw = read_codes(source, column)
     code = normalize_code(F.col("raw_code"))
-    rows = raw.select("table_origin", code.alias("zipcode"), is_kept_code(code).alias("kept"))
+    per_code = raw.select("table_origin", F.when(is_kept_code(code), code).alias("zipcode")).groupBy(
+        "table_origin", "zipcode"
+    ).agg(F.count(F.lit(1)).alias("n"))
     seen = read_seen_keys(addresses, rejects).select("zipcode", F.lit(True).alias("seen"))
-    kept_rows = rows.where(F.col("kept")).join(seen, "zipcode", "left")
-    estimate = kept_rows.groupBy("table_origin").agg(
-        F.approx_count_distinct(F.when(F.col("seen").isNull(), F.col("zipcode")), rsd).cast("double").alias(
-            "pending_estimate"
+    marked = per_code.join(seen, "zipcode", "left")
+    pending = F.when(F.col("zipcode").isNotNull() & F.col("seen").isNull(), F.col("zipcode"))
+    return (
+        marked.groupBy("table_origin")
+        .agg(
+            F.approx_count_distinct(pending, rsd).cast("double").alias("pending_estimate"),
+            F.sum("n").alias("rows"),
+            F.count("zipcode").alias("_kept"),
         )
+        .where(F.col("_kept") > 0)
+        .select("table_origin", "pending_estimate", "rows")
     )
-    totals = raw.groupBy("table_origin").agg(F.count(F.lit(1)).alias("rows"))
-    return estimate.join(totals, "table_origin")

@@ -47,7 +47,12 @@ def _code_choice(source: DataFrame, selector: str, columns: list[str]) -> Column
     return choice if choice is not None else F.lit(None).cast("string")
 
 
-def read_source_codes(source: DataFrame, catalog: DataFrame) -> DataFrame:
+_UNSET = object()
+
+
+def read_source_codes(
+    source: DataFrame, catalog: DataFrame, sources: list[tuple[int, str, str]] | None | object = _UNSET
+) -> DataFrame:
     """``row_id, table_origin, source_rank, raw_code`` for every active catalog source in one scan.
 
     Each catalog row names the column to read for its origin.  The catalog is
@@ -55,8 +60,10 @@ def read_source_codes(source: DataFrame, catalog: DataFrame) -> DataFrame:
     expressions, so the origin filter is pushed into the Parquet scan and no
     join is needed.  A very large catalog is broadcast after a size check, or
     joined with a shuffle.  Rows of absent or inactive origins are dropped.
+    ``sources`` may pass the result of ``active_sources`` read earlier.
     """
-    sources = active_sources(catalog)
+    if sources is _UNSET:
+        sources = active_sources(catalog)
     if sources is not None:
         columns = sorted({column for _, _, column in sources})
         origins = [origin for _, origin, _ in sources]
@@ -82,9 +89,8 @@ def read_source_codes(source: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def origin_of_rank(catalog: DataFrame) -> Column | None:
-    """A map from ``source_rank`` to ``table_origin`` of the active sources, or None for a large catalog."""
-    sources = active_sources(catalog)
+def origin_of_rank(sources: list[tuple[int, str, str]] | None) -> Column | None:
+    """A map from ``source_rank`` to ``table_origin`` of the given active sources, or None without them."""
     if not sources:
         return None
     return F.create_map(*[F.lit(x) for rank, origin, _ in sources for x in (rank, origin)])

@@ -9,18 +9,21 @@ class TableSet:
     """The tables of one deployment, read lazily from Parquet under ``root``.
 
     Every read goes through ``spark.read.parquet`` so Catalyst can prune columns
-    and push filters into the scan.
+    and push filters into the scan.  Each table is listed once per ``TableSet``.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._frames: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        if name not in self._frames:
+            self._frames[name] = self.spark.read.parquet(self.path(name))
+        return self._frames[name]
 
     @property
     def source_rows(self) -> DataFrame:
