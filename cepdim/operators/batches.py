@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cepdim.session import materialize
+
 BATCH_SIZE = 100
 # Codes are numbered within groups of a common prefix.  A 3-character prefix
 # of an 8-digit code bounds each group at 100,000 codes, whatever the data size.
 _PREFIX = 3
 
 
-def assign_batches(codes: DataFrame, size: int = BATCH_SIZE, drop_partial: bool = False) -> DataFrame:
+def assign_batches(
+    codes: DataFrame, size: int = BATCH_SIZE, drop_partial: bool = False, checkpoint_input: bool = True
+) -> DataFrame:
     """Number each origin's codes in ascending string order and cut them into batches of ``size``.
 
     ``batch_id = floor((number - 1) / size)`` with numbers from 1.  A single
@@ -21,8 +25,14 @@ def assign_batches(codes: DataFrame, size: int = BATCH_SIZE, drop_partial: bool
     rows per origin; adaptive execution broadcasts it once its measured size is
     small enough.  ``drop_partial`` drops
     each origin's last batch when it is short, as the legacy loader did.
+
+    The codes are read twice (for the counts and for the numbering), so they are
+    first written once under ``spark.checkpoint.dir`` unless ``checkpoint_input``
+    is false (for an input that is already a stored table).
     """
     keyed = codes.select("zipcode", "table_origin").withColumn("_prefix", F.substring("zipcode", 1, _PREFIX))
+    if checkpoint_input:
+        keyed = materialize(keyed, "batch-input")
     counts = keyed.groupBy("table_origin", "_prefix").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("table_origin").orderBy("_prefix").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

@@ -89,11 +89,23 @@ def still_pending(outcomes: DataFrame) -> DataFrame:
     ``retry`` and ``malformed`` for those statuses, ``other_code`` for a hit
     whose address row is keyed by another code.  A code that another request
     returns as its address key ends up in the dimension and is not listed.
+    Each outcome row is read once: it contributes its requested code and, for a
+    hit, the key it stores, and one aggregate per code brings the two together.
     """
-    stored_keys = outcomes.where(F.col("status") == "found").select(F.col("zipcode").alias("request_code"))
-    left = outcomes.where(F.col("status") != "not_found").join(stored_keys, "request_code", "left_anti")
-    reason = F.when(F.col("status") == "found", F.lit("other_code")).otherwise(F.col("status"))
-    return left.select(F.col("request_code").alias("zipcode"), "table_origin", reason.alias("reason"))
+    entries = F.array(
+        F.struct(F.col("request_code").alias("code"), F.lit(False).alias("stored"),
+                 F.col("table_origin").alias("origin"), F.col("status").alias("status")),
+        F.struct(F.when(F.col("status") == "found", F.col("zipcode")).alias("code"), F.lit(True).alias("stored"),
+                 F.lit(None).cast("string").alias("origin"), F.lit(None).cast("string").alias("status")),
+    )
+    flat = outcomes.select(F.explode(entries).alias("e")).select("e.*").where(F.col("code").isNotNull())
+    per_code = flat.groupBy("code").agg(
+        F.max("stored").alias("stored"),
+        F.max(F.when(~F.col("stored"), F.struct("origin", "status"))).alias("request"),
+    )
+    left = per_code.where(F.col("request").isNotNull() & ~F.col("stored") & (F.col("request.status") != "not_found"))
+    reason = F.when(F.col("request.status") == "found", F.lit("other_code")).otherwise(F.col("request.status"))
+    return left.select(F.col("code").alias("zipcode"), F.col("request.origin").alias("table_origin"), reason.alias("reason"))
 
 
 def load_outcomes(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cepdim.frames import first_by
@@ -119,25 +119,23 @@ def code_mismatches(responses: DataFrame, addresses: DataFrame) -> DataFrame:
     """Directory hits whose returned code differs from the requested one.
 
     ``returned_known`` tells whether the returned code is already an address key
-    and ``requests_for_code`` how many such requests share the returned code.
+    and ``requests_for_code`` how many such requests share the returned code
+    (a window over the returned code, so the hits are read once).
     """
     hits = parsed_responses(best_responses(responses)).where(F.col("directory_status") == "found")
     mismatched = hits.where(F.col("cep") != F.col("request_code")).select(
-        "request_code", F.col("cep").alias("returned_code")
+        "request_code",
+        F.col("cep").alias("returned_code"),
+        F.count(F.lit(1)).over(Window.partitionBy("cep")).alias("requests_for_code"),
     )
     known = addresses.select(F.col("zipcode").alias("returned_code")).where(
         F.col("returned_code").isNotNull()
     ).distinct().withColumn("returned_known", F.lit(True))
-    shared = mismatched.groupBy("returned_code").agg(F.count(F.lit(1)).alias("requests_for_code"))
-    return (
-        mismatched.join(shared, "returned_code")
-        .join(known, "returned_code", "left")
-        .select(
-            "request_code",
-            "returned_code",
-            F.coalesce(F.col("returned_known"), F.lit(False)).alias("returned_known"),
-            "requests_for_code",
-        )
+    return mismatched.join(known, "returned_code", "left").select(
+        "request_code",
+        "returned_code",
+        F.coalesce(F.col("returned_known"), F.lit(False)).alias("returned_known"),
+        "requests_for_code",
     )
 
 
@@ -148,8 +146,6 @@ def rejects_now_found(rejects: DataFrame, responses: DataFrame, geocodes: DataFr
         ["zipcode"],
         [F.col("ingestion_date"), time_of_day_micros(F.col("ingestion_hour")), F.col("table_origin")],
     )
-    codes = first_reject.select(F.col("zipcode").alias("request_code"))
+    codes = first_reject.select(F.col("zipcode").alias("request_code"), "table_origin")
     resolved = resolve_lookups(codes, responses, geocodes).where(F.col("status") == "found")
-    return resolved.select(F.col("request_code").alias("zipcode"), F.col("cep").alias("returned_code")).join(
-        first_reject.select("zipcode", "table_origin"), "zipcode"
-    )
+    return resolved.select(F.col("request_code").alias("zipcode"), F.col("cep").alias("returned_code"), "table_origin")

@@ -54,3 +54,15 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return spark.read.parquet(path)
     except AnalysisException:
         return None
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet to a fresh folder under the checkpoint root and read it back.
+
+    Used where a job reads the same intermediate result more than once: the
+    upstream plan runs a single time, and the stored copy survives the loss of
+    executors, unlike a cached one.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
