@@ -27,11 +27,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cepdim.frames import first_by
+from cepdim.functions.address import null_marker
 from cepdim.functions.codes import is_kept_code, normalize_code
+from cepdim.functions.stamps import ingestion_stamps
 from cepdim.operators.merge import new_addresses, new_rejects
 from cepdim.plans.discover import code_owner, pending_codes
 from cepdim.plans.resolve import RESOLVED_COLUMNS, resolve_codes
-from cepdim.schemas import STATUSES
+from cepdim.schemas import ADDRESS_COLUMNS, STATUSES
 from cepdim.session import new_work_dir
 from cepdim.sources.messages import explode_code_lists
 from cepdim.sources.targets import Target
@@ -117,29 +119,32 @@ def load_outcomes(
     work_dir: str,
     started: float | None = None,
 ) -> LoadResult:
-    """Stage ``outcomes`` (rows of ``resolve_codes``), insert what is new into both targets."""
+    """Stage ``outcomes`` (rows of ``resolve_codes``), insert what is new into both targets.
+
+    Two tables are staged: the outcomes, and the decision for each requested
+    code that gets a row (``address`` under its returned key, or ``reject``).
+    Both appends are then projections of the staged outcomes.
+    """
     started = time.time() if started is None else started
     staged = stage(outcomes.select(*RESOLVED_COLUMNS), f"{work_dir}/outcomes")
-    addr_rows = stage(
-        new_addresses(staged.where(F.col("status") == "found"), addresses.keys(spark)),
-        f"{work_dir}/new_addresses",
+    to_address = new_addresses(staged.where(F.col("status") == "found"), addresses.keys(spark))
+    to_reject = new_rejects(staged.where(F.col("status") == "not_found"), rejects.keys(spark), run_ts)
+    decisions = stage(
+        to_address.select("request_code", F.lit("address").alias("target")).unionByName(
+            to_reject.select(F.col("zipcode").alias("request_code"), F.lit("reject").alias("target"))
+        ),
+        f"{work_dir}/inserts",
     )
-    reject_rows = stage(
-        new_rejects(staged.where(F.col("status") == "not_found"), rejects.keys(spark), run_ts),
-        f"{work_dir}/new_rejects",
+    decided = staged.join(decisions, "request_code", "left")
+    addr_rows = decided.where(F.col("target") == "address").select(*ADDRESS_COLUMNS)
+    day, hour = ingestion_stamps(run_ts)
+    reject_rows = decided.where(F.col("target") == "reject").select(
+        F.col("request_code").alias("zipcode"), null_marker(F.col("table_origin")).alias("table_origin"), day, hour
     )
     rejects.append(reject_rows)
     addresses.append(addr_rows)
-    codes = (
-        staged.select("request_code", "table_origin", "status")
-        .join(addr_rows.select("request_code", F.lit(True).alias("_a")), "request_code", "left")
-        .join(reject_rows.select(F.col("zipcode").alias("request_code"), F.lit(True).alias("_r")), "request_code", "left")
-        .select(
-            F.col("request_code").alias("zipcode"),
-            "table_origin",
-            "status",
-            F.coalesce(F.col("_a"), F.col("_r"), F.lit(False)).alias("inserted"),
-        )
+    codes = decided.select(
+        F.col("request_code").alias("zipcode"), "table_origin", "status", F.col("target").isNotNull().alias("inserted")
     )
     summary = run_summary(staged, started, time.time())
     first = summary.first()
@@ -150,7 +155,7 @@ def load_outcomes(
         first["mean_seconds_per_code"],
         {s: first[s] for s in STATUSES},
     )
-    return LoadResult(codes, addr_rows.drop("request_code"), reject_rows, summary, work_dir)
+    return LoadResult(codes, addr_rows, reject_rows, summary, work_dir)
 
 
 def refresh(

@@ -53,9 +53,17 @@ class Target:
             spark.createDataFrame([], self.schema).write.mode("append").parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All rows: the snapshots and everything appended so far."""
+        """All rows: the snapshots and everything appended so far.
+
+        A table without snapshots is created with its schema if missing; with
+        snapshots, the append folder is created by the first append.
+        """
+        if self.exists(spark):
+            return spark.read.schema(self.schema).parquet(*self.snapshots, self.path)
+        if self.snapshots:
+            return spark.read.schema(self.schema).parquet(*self.snapshots)
         self.ensure(spark)
-        return spark.read.schema(self.schema).parquet(*self.snapshots, self.path)
+        return spark.read.schema(self.schema).parquet(self.path)
 
     def keys(self, spark: SparkSession) -> DataFrame:
         """Distinct non-null ``zipcode`` values, exactly as stored."""
