@@ -21,10 +21,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cepdim.functions.address import null_marker
+from cepdim.functions.stamps import ingestion_stamps
 from cepdim.operators.merge import new_addresses, new_rejects
 from cepdim.plans.discover import code_owner
 from cepdim.plans.load import stage
 from cepdim.plans.resolve import RESOLVED_COLUMNS, resolve_codes
+from cepdim.schemas import ADDRESS_COLUMNS
 from cepdim.session import read_if_exists
 from cepdim.sources.targets import Target
 
@@ -34,8 +37,7 @@ log = logging.getLogger(__name__)
 def _round_paths(work_dir: str, r: int) -> dict[str, str]:
     return {
         "selected": f"{work_dir}/rounds/round={r}",
-        "addresses": f"{work_dir}/inserted_addresses/round={r}",
-        "rejects": f"{work_dir}/inserted_rejects/round={r}",
+        "inserts": f"{work_dir}/inserts/round={r}",
         "done": f"{work_dir}/done/round={r}",
     }
 
@@ -50,29 +52,42 @@ def _finish_round(
     run_ts: datetime | str | None,
     resuming: bool,
 ) -> None:
+    """Decide which codes of round ``r`` get a row, stage the decisions, append, mark the round done.
+
+    The decisions hold the requested code, the target and the key stored.  In
+    a normal round the keys to avoid are the addresses inserted by earlier
+    rounds of this run (the pending set excluded everything else); when
+    finishing a stopped round, the targets' actual keys are used instead,
+    since part of the round may already have been appended.
+    """
     paths = _round_paths(work_dir, r)
     if resuming:
-        # The round may have appended part of its rows before the stop: check the targets themselves.
         address_keys = addresses.keys(spark)
         reject_keys = rejects.keys(spark)
     else:
-        inserted = read_if_exists(spark, f"{work_dir}/inserted_addresses")
+        inserted = read_if_exists(spark, f"{work_dir}/inserts")
         address_keys = (
-            inserted.select("zipcode") if inserted is not None else spark.createDataFrame([], "zipcode string")
+            inserted.where(F.col("target") == "address").select(F.col("stored_key").alias("zipcode"))
+            if inserted is not None
+            else spark.createDataFrame([], "zipcode string")
         )
         reject_keys = spark.createDataFrame([], "zipcode string")
     found = selected.where((F.col("status") == "found") & ~F.col("initially_known"))
-    addr_rows = new_addresses(found, address_keys)
-    reject_rows = new_rejects(selected.where(F.col("status") == "not_found"), reject_keys, run_ts)
-    if resuming:
-        addr_rows = addr_rows.join(addresses.keys(spark), "zipcode", "left_anti")
-        for path in (paths["addresses"], paths["rejects"]):
-            if read_if_exists(spark, path) is not None:
-                raise RuntimeError(f"{path} exists from the stopped run; remove the work folder's round to retry")
-    addr_rows = stage(addr_rows, paths["addresses"])
-    reject_rows = stage(reject_rows, paths["rejects"])
-    rejects.append(reject_rows)
-    addresses.append(addr_rows)
+    to_address = new_addresses(found, address_keys).select(
+        "request_code", F.lit("address").alias("target"), F.col("zipcode").alias("stored_key")
+    )
+    to_reject = new_rejects(selected.where(F.col("status") == "not_found"), reject_keys, run_ts).select(
+        F.col("zipcode").alias("request_code"), F.lit("reject").alias("target"), F.col("zipcode").alias("stored_key")
+    )
+    decisions = stage(to_address.unionByName(to_reject), paths["inserts"], mode="overwrite")
+    decided = selected.join(decisions, "request_code")
+    day, hour = ingestion_stamps(run_ts)
+    rejects.append(
+        decided.where(F.col("target") == "reject").select(
+            F.col("request_code").alias("zipcode"), null_marker(F.col("table_origin")).alias("table_origin"), day, hour
+        )
+    )
+    addresses.append(decided.where(F.col("target") == "address").select(*ADDRESS_COLUMNS))
     spark.createDataFrame([(r,)], "finished int").write.mode("overwrite").parquet(paths["done"])
 
 
@@ -121,20 +136,20 @@ def drain_backlog(
     rounds_run = 0
     while max_rounds is None or rounds_run < max_rounds:
         attempted = read_if_exists(spark, f"{work_dir}/rounds")
-        inserted = read_if_exists(spark, f"{work_dir}/inserted_addresses")
+        inserted = read_if_exists(spark, f"{work_dir}/inserts")
         candidates = resolved
         if attempted is not None:
             candidates = candidates.join(attempted.select("request_code"), "request_code", "left_anti")
         if inserted is not None:
-            candidates = candidates.join(
-                inserted.select(F.col("zipcode").alias("request_code")), "request_code", "left_anti"
-            )
+            hidden = inserted.where(F.col("target") == "address").select(F.col("stored_key").alias("request_code"))
+            candidates = candidates.join(hidden, "request_code", "left_anti")
         selected = stage(
             candidates.orderBy("request_code").limit(n), _round_paths(work_dir, r)["selected"], mode="overwrite"
         )
-        if selected.isEmpty():
+        size = selected.count()
+        if size == 0:
             break
-        log.info("round %d: %d codes", r, selected.count())
+        log.info("round %d: %d codes", r, size)
         _finish_round(spark, selected, addresses, rejects, work_dir, r, run_ts, resuming=False)
         r += 1
         rounds_run += 1
