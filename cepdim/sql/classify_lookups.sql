@@ -1,4 +1,4 @@
--- One status per requested code, judged by its best response and the best geocode of its search text.
+-- One status per requested code, classified by its best response and the best geocode of its search text.
 WITH best AS (
     SELECT request_code, http_status, body FROM (
         SELECT *, row_number() OVER (
@@ -19,7 +19,7 @@ WITH best AS (
            CASE WHEN is_object THEN coalesce(json_type(body, '$.cidade'), 'NULL') <> 'NULL' ELSE false END AS has_cidade,
            CASE WHEN is_object THEN coalesce(json_type(body, '$.estado'), 'NULL') <> 'NULL' ELSE false END AS has_estado
     FROM parsed
-), judged AS (
+), classified AS (
     SELECT *,
            CASE WHEN http_status IS DISTINCT FROM 200 THEN 'retry'
                 WHEN NOT is_object THEN 'retry'
@@ -30,7 +30,7 @@ WITH best AS (
 ), queried AS (
     SELECT *, CASE WHEN directory_status = 'found'
                    THEN cep || ' ' || coalesce(logradouro, '') || ' ' || coalesce(city_name, '') END AS geo_query
-    FROM judged
+    FROM classified
 ), geo AS (
     SELECT geo_query, geo_failed FROM (
         SELECT *, row_number() OVER (

@@ -48,7 +48,7 @@ WITH active AS (
            CASE WHEN is_object THEN coalesce(json_type(body, '$.cidade'), 'NULL') <> 'NULL' ELSE false END AS has_cidade,
            CASE WHEN is_object THEN coalesce(json_type(body, '$.estado'), 'NULL') <> 'NULL' ELSE false END AS has_estado
     FROM looked
-), judged AS (
+), classified AS (
     SELECT *,
            CASE WHEN NOT has_response THEN 'retry'
                 WHEN http_status IS DISTINCT FROM 200 THEN 'retry'
@@ -60,7 +60,7 @@ WITH active AS (
 ), queried AS (
     SELECT *, CASE WHEN directory_status = 'found'
                    THEN cep || ' ' || coalesce(logradouro, '') || ' ' || coalesce(city_name, '') END AS geo_query
-    FROM judged
+    FROM classified
 ), geo AS (
     SELECT geo_query, geo_lat, geo_lon, geo_failed,
            geo_lat IS NOT NULL AND geo_lon IS NOT NULL AS matched
