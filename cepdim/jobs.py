@@ -495,6 +495,11 @@ def target_key_audit(spark: SparkSession, root: str) -> DataFrame:
     return audit.target_key_audit(t.address_dim, t.code_rejects)
 
 
+def address_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Keys stored on several dimension rows, with the fields that differ between the rows."""
+    return audit.address_conflicts(TableSet(spark, root).address_dim)
+
+
 def dedupe_address_dim(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The dimension repaired to one row per key, written to a new location and read back."""
     t = TableSet(spark, root)

@@ -40,6 +40,28 @@ def target_key_audit(addresses: DataFrame, rejects: DataFrame) -> DataFrame:
     return key_issues(addresses, "address_dim").unionByName(key_issues(rejects, "code_rejects"))
 
 
+def address_conflicts(addresses: DataFrame) -> DataFrame:
+    """Keys held by more than one dimension row, with the fields whose values differ between them.
+
+    Racing inserts can store a key twice with different values (a street in
+    capitals, other coordinates).  ``differing_fields`` lists, in column order,
+    the fields with more than one distinct value among the key's rows, null
+    counting as a value; an empty list means exact repeats.
+    """
+    fields = [c for c in ADDRESS_COLUMNS if c != "zipcode"]
+    distinct_values = [
+        (F.countDistinct(F.col(c)) + F.max(F.col(c).isNull().cast("int"))).alias(c) for c in fields
+    ]
+    per_key = (
+        addresses.where(F.col("zipcode").isNotNull())
+        .groupBy("zipcode")
+        .agg(F.count(F.lit(1)).alias("n_rows"), *distinct_values)
+        .where(F.col("n_rows") > 1)
+    )
+    differing = F.array_compact(F.array(*[F.when(F.col(c) > 1, F.lit(c)) for c in fields]))
+    return per_key.select("zipcode", "n_rows", differing.alias("differing_fields"))
+
+
 def dedupe_address_dim(addresses: DataFrame) -> DataFrame:
     """The dimension repaired to one row per non-null key, keeping the earliest write.
 
