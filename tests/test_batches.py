@@ -2,6 +2,8 @@
 
 import json
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -49,3 +51,17 @@ def test_null_origin_is_written_as_null(spark):
     codes = spark.createDataFrame([("01001000", None)], "zipcode string, table_origin string")
     message = json.loads(pack_batches(assign_batches(codes)).first()["message"])
     assert message == {"tabela_origem": None, "ceps": ["01001000"]}
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(st.tuples(st.integers(1000, 99999999), st.sampled_from(["a", "b", "c"])), max_size=260, unique_by=lambda x: x[0]),
+    st.integers(1, 40),
+)
+def test_batches_cover_input_exactly(spark, pairs, size):
+    codes = spark.createDataFrame([(f"{c:08d}", o) for c, o in pairs], "zipcode string, table_origin string")
+    got = assign_batches(codes, size, checkpoint_input=False).collect()
+    assert sorted((r["zipcode"], r["table_origin"]) for r in got) == sorted((f"{c:08d}", o) for c, o in pairs)
+    for origin in "abc":
+        mine = sorted((r["zipcode"], r["batch_id"]) for r in got if r["table_origin"] == origin)
+        assert [b for _, b in mine] == [i // size for i in range(len(mine))]
