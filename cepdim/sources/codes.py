@@ -58,21 +58,24 @@ def read_source_codes(
     Each catalog row names the column to read for its origin.  The catalog is
     a small configuration table: once its size is checked it becomes literal
     expressions, so the origin filter is pushed into the Parquet scan and no
-    join is needed.  A very large catalog is broadcast after a size check, or
-    joined with a shuffle.  Rows of absent or inactive origins are dropped.
-    ``sources`` may pass the result of ``active_sources`` read earlier.
+    join is needed.  A very large catalog, or one that lists an origin twice,
+    is joined instead (broadcast after a size check).  Rows of absent or
+    inactive origins are dropped.  ``sources`` may pass the result of
+    ``active_sources`` read earlier.
     """
     if sources is _UNSET:
         sources = active_sources(catalog)
-    if sources is not None:
+    origins = [origin for _, origin, _ in sources] if sources is not None else []
+    if sources is not None and len(set(origins)) == len(origins):
         columns = sorted({column for _, _, column in sources})
-        origins = [origin for _, origin, _ in sources]
-        column_of = F.create_map(*[F.lit(x) for _, origin, column in sources for x in (origin, column)]) if sources else None
-        rank_of = F.create_map(*[F.lit(x) for rank, origin, _ in sources for x in (origin, rank)]) if sources else None
         rows = source.select("row_id", "table_origin", *columns).where(F.col("table_origin").isin(origins))
         if not sources:
-            return rows.select("row_id", "table_origin", F.lit(None).cast("int").alias("source_rank"),
-                               F.lit(None).cast("string").alias("raw_code"))
+            return rows.select(
+                "row_id", "table_origin", F.lit(None).cast("int").alias("source_rank"),
+                F.lit(None).cast("string").alias("raw_code"),
+            )
+        column_of = F.create_map(*[F.lit(x) for _, origin, column in sources for x in (origin, column)])
+        rank_of = F.create_map(*[F.lit(x) for rank, origin, _ in sources for x in (origin, rank)])
         picked = rows.withColumn("code_column", F.element_at(column_of, F.col("table_origin")))
         return picked.select(
             "row_id",

@@ -69,3 +69,20 @@ def test_unknown_column_is_refused(spark):
     df = spark.createDataFrame([(1, "t", "x")], "row_id long, table_origin string, c string")
     with pytest.raises(ValueError):
         read_codes(df, "missing")
+
+
+def test_catalog_may_read_two_columns_of_one_table(spark):
+    from cepdim.plans.discover import code_owner
+
+    rows = spark.createDataFrame(
+        [(1, "s.d.t", "01001-000", "02002000", None), (2, "s.d.u", None, None, 3003000)],
+        "row_id long, table_origin string, postal_code string, delivery_code string, postal_code_num long",
+    )
+    catalog = spark.createDataFrame(
+        [(1, "s.d.t", "delivery_code", True), (2, "s.d.t", "postal_code", True), (3, "s.d.u", "postal_code_num", True),
+         (4, "s.d.u", "postal_code", False)],
+        "source_rank int, table_origin string, code_column string, active boolean",
+    )
+    empty = spark.createDataFrame([], "zipcode string")
+    got = sorted(map(tuple, code_owner(rows, catalog, empty, empty).collect()))
+    assert got == [("01001000", "s.d.t", 2, 1), ("02002000", "s.d.t", 1, 1), ("03003000", "s.d.u", 3, 1)]
