@@ -29,9 +29,19 @@ def exclude_rejected(codes: DataFrame, rejects: DataFrame) -> DataFrame:
     return codes.join(_keys(rejects), "zipcode", "left_anti")
 
 
-def exclude_seen(codes: DataFrame, addresses: DataFrame, rejects: DataFrame) -> DataFrame:
-    """Codes that are a key of neither target, in a single anti join against both key sets."""
-    return codes.join(_keys(addresses).unionByName(_keys(rejects)), "zipcode", "left_anti")
+def exclude_seen(codes: DataFrame, addresses: DataFrame, rejects: DataFrame, drop_null: bool = False) -> DataFrame:
+    """Codes that are a key of neither target, in a single anti join against both key sets.
+
+    With ``drop_null`` the codes may include a null group (the dropped values
+    of ``filters.kept_or_null``); the key set then gets one null row and the
+    join compares null-safely, so the same join removes that group.
+    """
+    keys = _keys(addresses).unionByName(_keys(rejects))
+    if not drop_null:
+        return codes.join(keys, "zipcode", "left_anti")
+    keys = keys.unionByName(codes.sparkSession.createDataFrame([(None,)], "zipcode string"))
+    keys = keys.withColumnRenamed("zipcode", "_seen")
+    return codes.join(keys, codes["zipcode"].eqNullSafe(keys["_seen"]), "left_anti")
 
 
 def first_codes(codes: DataFrame, n: int = 2000) -> DataFrame:

@@ -42,3 +42,16 @@ def drop_sentinel_codes(
 def kept_codes(rows: DataFrame, raw: str = "raw_code") -> DataFrame:
     """Normalise column ``raw`` into ``zipcode`` and keep only real codes."""
     return drop_placeholder_codes(normalize_codes(rows, raw))
+
+
+def kept_or_null(rows: DataFrame, raw: str = "raw_code") -> DataFrame:
+    """Add ``zipcode``: the normalised code of column ``raw`` when it is kept, else null.
+
+    For aggregations: grouping by this column puts every dropped value into
+    one null group, removed afterwards (see ``discovery.exclude_seen``).  That
+    evaluates the normalisation once per row, whereas a filter on the
+    normalised code is pushed below the projection by the optimizer and
+    repeats the normalisation for each reference.
+    """
+    code = normalize_code(F.col(raw))
+    return rows.withColumn("zipcode", F.when(is_kept_code(code), code))

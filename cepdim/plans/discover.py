@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cepdim.functions.codes import ascii_digit_count, is_kept_code, normalize_code
 from cepdim.operators.discovery import exclude_seen, first_codes
-from cepdim.operators.filters import kept_codes
+from cepdim.operators.filters import kept_codes, kept_or_null
 from cepdim.session import broadcast_if_small
 from cepdim.sources.codes import active_sources, origin_of_rank, read_codes, read_source_codes
 from cepdim.sources.targets import read_seen_keys
@@ -32,10 +32,11 @@ def pending_codes(
     the exclusions; with ``limit_first`` it is applied before them instead, as
     the legacy loader did (so seen codes can use up the whole limit).
     """
-    codes = kept_codes(read_codes(source, column)).select("zipcode").distinct()
     if limit is not None and limit_first:
+        codes = kept_codes(read_codes(source, column)).select("zipcode").distinct()
         return exclude_seen(first_codes(codes, limit), addresses, rejects)
-    pending = exclude_seen(codes, addresses, rejects)
+    codes = kept_or_null(read_codes(source, column)).select("zipcode").distinct()
+    pending = exclude_seen(codes, addresses, rejects, drop_null=True)
     if limit is not None:
         pending = first_codes(pending, limit)
     return pending
@@ -49,7 +50,7 @@ def code_owner(source: DataFrame, catalog: DataFrame, addresses: DataFrame, reje
     holding it.  All sources are read in one scan of ``source``.
     """
     sources = active_sources(catalog)
-    kept = kept_codes(read_source_codes(source, catalog, sources))
+    kept = kept_or_null(read_source_codes(source, catalog, sources))
     if sources is not None:
         ranks = [rank for rank, _, _ in sources]
         lo, hi = (min(ranks), max(ranks)) if ranks else (None, None)
@@ -66,7 +67,7 @@ def code_owner(source: DataFrame, catalog: DataFrame, addresses: DataFrame, reje
         owners = pairs.groupBy("zipcode").agg(
             F.min("source_rank").alias("source_rank"), F.count(F.lit(1)).alias("n_sources")
         )
-    pending = exclude_seen(owners, addresses, rejects)
+    pending = exclude_seen(owners, addresses, rejects, drop_null=True)
     origin_of = origin_of_rank(sources) if sources else None
     if origin_of is not None:
         return pending.select("zipcode", F.element_at(origin_of, F.col("source_rank")).alias("table_origin"),
@@ -83,9 +84,11 @@ def pending_by_source(source: DataFrame, catalog: DataFrame, addresses: DataFram
     One row per ``(table_origin, zipcode)`` with the source's rank and the number
     of its rows giving the code.
     """
-    kept = kept_codes(read_source_codes(source, catalog, active_sources(catalog)))
+    kept = kept_or_null(read_source_codes(source, catalog, active_sources(catalog)))
     per_source = kept.groupBy("table_origin", "source_rank", "zipcode").agg(F.count(F.lit(1)).alias("rows"))
-    return exclude_seen(per_source, addresses, rejects).select("table_origin", "zipcode", "source_rank", "rows")
+    return exclude_seen(per_source, addresses, rejects, drop_null=True).select(
+        "table_origin", "zipcode", "source_rank", "rows"
+    )
 
 
 def source_code_profile(
