@@ -133,18 +133,19 @@ def source_coverage(source: DataFrame, addresses: DataFrame, rejects: DataFrame,
     A row is known when its code is an address key, rejected when it is only a
     reject key, and pending otherwise; the three always add up to ``kept_rows``.
     """
-    kept = kept_codes(read_codes(source, column))
-    per_code = kept.groupBy("table_origin", "zipcode").agg(F.count(F.lit(1)).alias("n"))
+    rows = kept_or_null(read_codes(source, column))
+    per_code = rows.groupBy("table_origin", "zipcode").agg(F.count(F.lit(1)).alias("n"))
     marked = per_code.join(read_seen_keys(addresses, rejects), "zipcode", "left")
+    kept = F.col("zipcode").isNotNull()
     in_addr = F.coalesce(F.col("in_addresses"), F.lit(False))
     in_rej = F.coalesce(F.col("in_rejects"), F.lit(False))
     counts = marked.groupBy("table_origin").agg(
-        F.sum("n").alias("kept_rows"),
-        F.coalesce(F.sum(F.when(in_addr, F.col("n"))), F.lit(0)).alias("known_rows"),
-        F.coalesce(F.sum(F.when(~in_addr & in_rej, F.col("n"))), F.lit(0)).alias("rejected_rows"),
-        F.coalesce(F.sum(F.when(~in_addr & ~in_rej, F.col("n"))), F.lit(0)).alias("pending_rows"),
+        F.coalesce(F.sum(F.when(kept, F.col("n"))), F.lit(0)).alias("kept_rows"),
+        F.coalesce(F.sum(F.when(kept & in_addr, F.col("n"))), F.lit(0)).alias("known_rows"),
+        F.coalesce(F.sum(F.when(kept & ~in_addr & in_rej, F.col("n"))), F.lit(0)).alias("rejected_rows"),
+        F.coalesce(F.sum(F.when(kept & ~in_addr & ~in_rej, F.col("n"))), F.lit(0)).alias("pending_rows"),
     )
-    return counts.withColumn("known_share", F.col("known_rows") / F.col("kept_rows"))
+    return counts.where(F.col("kept_rows") > 0).withColumn("known_share", F.col("known_rows") / F.col("kept_rows"))
 
 
 def pending_count_estimate(
