@@ -35,7 +35,7 @@ log = logging.getLogger(__name__)
 
 # Run timestamp of the jobs when none is given, so that reruns stamp rows identically.
 RUN_TS = "2027-01-01T03:00:00Z"
-# Codes per scheduled run and per code-list message, as in the legacy schedule.
+# Codes per scheduled run and per code-list message.
 ROUND_SIZE = 2000
 BATCH_SIZE = 100
 
@@ -134,7 +134,7 @@ def first_codes(spark: SparkSession, root: str, n: int = ROUND_SIZE) -> DataFram
 
 
 def pending_codes_limit_first(spark: SparkSession, root: str, n: int = ROUND_SIZE) -> DataFrame:
-    """The legacy discovery: the ``n`` smallest kept codes first, then the exclusions."""
+    """The older discovery: the ``n`` smallest kept codes first, then the exclusions."""
     t = TableSet(spark, root)
     return discover.pending_codes(t.source_rows, t.address_dim, t.code_rejects, limit=n, limit_first=True)
 

@@ -24,7 +24,7 @@ def assign_batches(
     smaller prefixes of the same origin.  The table of counts has at most 1,000
     rows per origin; adaptive execution broadcasts it once its measured size is
     small enough.  ``drop_partial`` drops
-    each origin's last batch when it is short, as the legacy loader did.
+    each origin's last batch when it is short, as the older loader did.
 
     The codes are read twice (for the counts and for the numbering), so they are
     first written once under ``spark.checkpoint.dir`` unless ``checkpoint_input``

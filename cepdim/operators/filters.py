@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cepdim.functions.codes import is_kept_code, normalize_code
 
-# Raw values the legacy loader skipped before normalising: the SQL NULL marker
+# Raw values skipped before normalising by default: the SQL NULL marker
 # written as text (a backslash followed by a capital N) and the all-zero code.
 DEFAULT_SENTINELS = ("\\N", "00000000")
 

@@ -1,7 +1,8 @@
 """Lookups against the recorded directory and geocoder responses, and code statuses.
 
-The two web services of the original job become tables: ``lookup_responses``
-(one row per directory call) and ``geo_results`` (one row per geocoder search).
+The address directory and the geocoder are web services; their calls are kept
+as tables: ``lookup_responses`` (one row per directory call) and
+``geo_results`` (one row per geocoder search).
 Each lookup is then an equi join on a key that is unique after reduction, so no
 lookup can multiply rows.
 """

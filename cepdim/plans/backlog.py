@@ -1,7 +1,7 @@
-"""Working off the pending set in rounds, as the legacy daily schedule did.
+"""Working off the pending set in rounds of a fixed size, as a daily schedule does.
 
-The legacy loader handled at most 2,000 codes per run.  ``drain_backlog`` replays
-that schedule: each round takes the smallest codes not attempted yet, resolves
+A scheduled run handles at most 2,000 codes.  ``drain_backlog`` replays such
+a schedule: each round takes the smallest codes not attempted yet, resolves
 them and appends the new rows, until a round finds nothing left.
 
 The pending set and the outcome of every code do not change between rounds

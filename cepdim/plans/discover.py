@@ -30,7 +30,7 @@ def pending_codes(
     Every row counts; spellings of one code collapse into one row.  Stored keys
     are compared exactly as stored.  ``limit`` keeps the smallest codes after
     the exclusions; with ``limit_first`` it is applied before them instead, as
-    the legacy loader did (so seen codes can use up the whole limit).
+    the older discovery did (so seen codes can use up the whole limit).
     """
     if limit is not None and limit_first:
         codes = kept_codes(read_codes(source, column)).select("zipcode").distinct()
