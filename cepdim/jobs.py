@@ -87,7 +87,7 @@ def drop_sentinel_codes(spark: SparkSession, root: str, column: str = "postal_co
 def distinct_codes(spark: SparkSession, root: str, column: str = "postal_code") -> DataFrame:
     """Distinct kept codes of the whole source table with their row counts."""
     raw = source_codes.read_codes(TableSet(spark, root).source_rows, column)
-    return discovery.distinct_codes(filters.kept_codes(raw))
+    return filters.drop_null_code(discovery.distinct_codes(filters.kept_or_null(raw)))
 
 
 def tag_origin(
@@ -95,8 +95,8 @@ def tag_origin(
 ) -> DataFrame:
     """Distinct kept codes of one source table, tagged with its qualified name."""
     rows = TableSet(spark, root).source_rows.where(F.col("table_origin") == f"{project}.{dataset}.{table}")
-    codes = filters.kept_codes(source_codes.read_codes(rows, "postal_code")).select("zipcode").distinct()
-    return source_codes.tag_origin(codes, project, dataset, table)
+    codes = filters.kept_or_null(source_codes.read_codes(rows, "postal_code")).select("zipcode").distinct()
+    return source_codes.tag_origin(filters.drop_null_code(codes), project, dataset, table)
 
 
 # ---------------------------------------------------------------- discovery
@@ -111,15 +111,15 @@ def read_seen_keys(spark: SparkSession, root: str) -> DataFrame:
 def exclude_known(spark: SparkSession, root: str) -> DataFrame:
     """Distinct kept codes that are not address keys."""
     t = TableSet(spark, root)
-    codes = discovery.distinct_codes(filters.kept_codes(source_codes.read_codes(t.source_rows, "postal_code")))
-    return discovery.exclude_known(codes.select("zipcode"), t.address_dim)
+    codes = filters.kept_or_null(source_codes.read_codes(t.source_rows, "postal_code")).select("zipcode").distinct()
+    return discovery.exclude_known(filters.drop_null_code(codes), t.address_dim)
 
 
 def exclude_rejected(spark: SparkSession, root: str) -> DataFrame:
     """Distinct kept codes that are not reject keys."""
     t = TableSet(spark, root)
-    codes = discovery.distinct_codes(filters.kept_codes(source_codes.read_codes(t.source_rows, "postal_code")))
-    return discovery.exclude_rejected(codes.select("zipcode"), t.code_rejects)
+    codes = filters.kept_or_null(source_codes.read_codes(t.source_rows, "postal_code")).select("zipcode").distinct()
+    return discovery.exclude_rejected(filters.drop_null_code(codes), t.code_rejects)
 
 
 def pending_codes(spark: SparkSession, root: str, column: str = "postal_code") -> DataFrame:

@@ -48,10 +48,20 @@ def kept_or_null(rows: DataFrame, raw: str = "raw_code") -> DataFrame:
     """Add ``zipcode``: the normalised code of column ``raw`` when it is kept, else null.
 
     For aggregations: grouping by this column puts every dropped value into
-    one null group, removed afterwards (see ``discovery.exclude_seen``).  That
+    one null group, removed afterwards with ``drop_null_code``.  That
     evaluates the normalisation once per row, whereas a filter on the
     normalised code is pushed below the projection by the optimizer and
     repeats the normalisation for each reference.
     """
     code = normalize_code(F.col(raw))
     return rows.withColumn("zipcode", F.when(is_kept_code(code), code))
+
+
+def drop_null_code(grouped: DataFrame, code: str = "zipcode") -> DataFrame:
+    """Remove the null group that ``kept_or_null`` leaves in an aggregate.
+
+    The removal is a null-safe anti join against a one-row frame holding null,
+    which the optimizer does not push below the aggregate (a filter would be).
+    """
+    null_row = grouped.sparkSession.createDataFrame([(None,)], f"_{code} string")
+    return grouped.join(F.broadcast(null_row), grouped[code].eqNullSafe(null_row[f"_{code}"]), "left_anti")

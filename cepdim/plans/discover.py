@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cepdim.functions.codes import ascii_digit_count, is_kept_code, normalize_code
 from cepdim.operators.discovery import exclude_seen, first_codes
-from cepdim.operators.filters import kept_codes, kept_or_null
+from cepdim.operators.filters import drop_null_code, kept_codes, kept_or_null
 from cepdim.session import broadcast_if_small
 from cepdim.sources.codes import active_sources, origin_of_rank, read_codes, read_source_codes
 from cepdim.sources.targets import read_seen_keys
@@ -35,8 +35,8 @@ def pending_codes(
     if limit is not None and limit_first:
         codes = kept_codes(read_codes(source, column)).select("zipcode").distinct()
         return exclude_seen(first_codes(codes, limit), addresses, rejects)
-    codes = kept_or_null(read_codes(source, column)).select("zipcode").distinct()
-    pending = exclude_seen(codes, addresses, rejects, drop_null=True)
+    codes = drop_null_code(kept_or_null(read_codes(source, column)).select("zipcode").distinct())
+    pending = exclude_seen(codes, addresses, rejects)
     if limit is not None:
         pending = first_codes(pending, limit)
     return pending
@@ -67,7 +67,7 @@ def code_owner(source: DataFrame, catalog: DataFrame, addresses: DataFrame, reje
         owners = pairs.groupBy("zipcode").agg(
             F.min("source_rank").alias("source_rank"), F.count(F.lit(1)).alias("n_sources")
         )
-    pending = exclude_seen(owners, addresses, rejects, drop_null=True)
+    pending = exclude_seen(drop_null_code(owners), addresses, rejects)
     origin_of = origin_of_rank(sources) if sources else None
     if origin_of is not None:
         return pending.select("zipcode", F.element_at(origin_of, F.col("source_rank")).alias("table_origin"),
@@ -86,7 +86,7 @@ def pending_by_source(source: DataFrame, catalog: DataFrame, addresses: DataFram
     """
     kept = kept_or_null(read_source_codes(source, catalog, active_sources(catalog)))
     per_source = kept.groupBy("table_origin", "source_rank", "zipcode").agg(F.count(F.lit(1)).alias("rows"))
-    return exclude_seen(per_source, addresses, rejects, drop_null=True).select(
+    return exclude_seen(drop_null_code(per_source), addresses, rejects).select(
         "table_origin", "zipcode", "source_rank", "rows"
     )
 
