@@ -28,3 +28,13 @@ def test_resolution_runs_without_python(spark, data_root):
     plan = _plan(resolve.resolve_codes(pending, t.lookup_responses, t.geo_results, "2027-01-01T03:00:00Z"))
     assert not any(node in plan for node in PYTHON_NODES)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_normalisation_is_not_repeated_in_a_filter(spark, data_root):
+    t = TableSet(spark, os.path.join(data_root, "sf0.001"))
+    for df in (
+        discover.pending_codes(t.source_rows, t.address_dim, t.code_rejects),
+        discover.code_owner(t.source_rows, t.source_catalog, t.address_dim, t.code_rejects),
+    ):
+        filters = [line for line in _plan(df).splitlines() if "Filter" in line]
+        assert not any("regexp_replace" in line for line in filters)
