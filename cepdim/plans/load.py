@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from cepdim.frames import first_by
 from cepdim.functions.address import null_marker
-from cepdim.functions.codes import is_kept_code, normalize_code
 from cepdim.functions.stamps import ingestion_stamps
+from cepdim.operators.filters import drop_null_code, kept_or_null
 from cepdim.operators.merge import new_addresses, new_rejects
 from cepdim.plans.discover import code_owner, pending_codes
 from cepdim.plans.resolve import RESOLVED_COLUMNS, resolve_codes
@@ -215,10 +215,10 @@ def listed_codes(log_df: DataFrame, keep_order: bool = False) -> DataFrame:
     ``msg_id``) and may be null.  ``keep_order`` also returns that message's
     ``received_at`` and ``msg_id``.
     """
-    elements = explode_code_lists(log_df)
-    code = normalize_code(F.col("raw_code"))
-    kept = elements.select(code.alias("zipcode"), "received_at", "msg_id", "table_origin").where(is_kept_code(F.col("zipcode")))
-    first = first_by(kept, ["zipcode"], [F.col("received_at"), F.col("msg_id"), F.col("table_origin")])
+    elements = kept_or_null(explode_code_lists(log_df)).select("zipcode", "received_at", "msg_id", "table_origin")
+    first = drop_null_code(
+        first_by(elements, ["zipcode"], [F.col("received_at"), F.col("msg_id"), F.col("table_origin")])
+    )
     if keep_order:
         return first.select("zipcode", "table_origin", "received_at", "msg_id")
     return first.select("zipcode", "table_origin")
