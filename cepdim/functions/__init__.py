@@ -2,6 +2,7 @@
 
 from cepdim.functions.address import (
     coordinate_from_double,
+    fold_search_text,
     geocode_query,
     null_marker,
     parse_address,
@@ -20,6 +21,7 @@ __all__ = [
     "ascii_digit_count",
     "code_text",
     "coordinate_from_double",
+    "fold_search_text",
     "geocode_query",
     "ingestion_stamps",
     "is_json_object",

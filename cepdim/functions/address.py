@@ -65,3 +65,12 @@ def geocode_query(cep: Column, street: Column, city: Column) -> Column:
     spaces in a row.  Nothing is trimmed or case-folded.
     """
     return F.concat(cep, F.lit(" "), F.coalesce(street, F.lit("")), F.lit(" "), F.coalesce(city, F.lit("")))
+
+
+def fold_search_text(text: Column) -> Column:
+    """Search text with case folded and runs of spaces, tabs and line breaks made one space, trimmed.
+
+    Two texts that fold to the same value differ only in spelling the geocoder
+    may ignore; exact matching treats them as different searches.
+    """
+    return F.trim(F.regexp_replace(F.lower(text), r"[ \t\r\n]+", " "))

@@ -279,6 +279,14 @@ def geocode_query(spark: SparkSession, root: str) -> DataFrame:
     return parsed.where(F.col("geo_query").isNotNull()).select("request_code", "geo_query")
 
 
+def geocode_text_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Directory hits that find a geocoder row only after case folding or collapsing spaces."""
+    t = TableSet(spark, root)
+    hits = lookups.parsed_responses(lookups.best_responses(t.lookup_responses))
+    hits = hits.where(F.col("geo_query").isNotNull()).select("request_code", "geo_query")
+    return lookups.geocode_text_variants(hits, t.geo_results)
+
+
 def classify_lookups(spark: SparkSession, root: str) -> DataFrame:
     """One status per requested code: found, not_found, retry or malformed."""
     t = TableSet(spark, root)

@@ -13,7 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cepdim.frames import first_by
-from cepdim.functions.address import coordinate_from_double, geocode_query, parse_address, to_coordinate
+from cepdim.functions.address import (
+    coordinate_from_double,
+    fold_search_text,
+    geocode_query,
+    parse_address,
+    to_coordinate,
+)
 
 OK_STATUS = 200
 
@@ -48,6 +54,45 @@ def best_geocodes(geocodes: DataFrame) -> DataFrame:
     return best.withColumn("matched", F.col("geo_lat").isNotNull() & F.col("geo_lon").isNotNull())
 
 
+def geocode_text_variants(hits: DataFrame, geocodes: DataFrame) -> DataFrame:
+    """Hits whose search text has no geocoder row but matches one after folding (``fold_search_text``).
+
+    ``hits`` has ``request_code, geo_query``.  Each returned hit carries
+    ``variant_query`` (the smallest geocoder text that folds to the same value),
+    ``n_variants`` (how many distinct geocoder texts do) and ``variant_matched``
+    (whether any of their results has both coordinates, i.e. whether exact
+    matching lost a coordinate pair).  The geocoder rows are first reduced to
+    one row per text and then to one per folded text, so each hit meets at
+    most one row and a text repeated many times is combined before any shuffle.
+    """
+    both = F.col("geo_lat").isNotNull() & F.col("geo_lon").isNotNull()
+    texts = (
+        geocodes.where(F.col("geo_query").isNotNull())
+        .groupBy("geo_query")
+        .agg(F.bool_or(both).alias("has_pair"))
+        .withColumn("folded", fold_search_text(F.col("geo_query")))
+    )
+    variants = texts.groupBy("folded").agg(
+        F.min("geo_query").alias("variant_query"),
+        F.count(F.lit(1)).alias("n_variants"),
+        F.bool_or("has_pair").alias("variant_matched"),
+    )
+    # A left join on the one-row-per-text frame, not an anti join: under an anti join the optimizer
+    # drops the aggregate and shuffles every raw geocoder row, so a hot text would land in one task.
+    present = texts.select("geo_query", F.lit(True).alias("_exact"))
+    unmatched = (
+        hits.where(F.col("geo_query").isNotNull())
+        .join(present, "geo_query", "left")
+        .where(F.col("_exact").isNull())
+        .drop("_exact")
+    )
+    return (
+        unmatched.withColumn("folded", fold_search_text(F.col("geo_query")))
+        .join(variants, "folded")
+        .select("request_code", "geo_query", "variant_query", "n_variants", "variant_matched")
+    )
+
+
 def directory_status(has_response: Column | None = None) -> Column:
     """Status from the directory response alone (columns of ``parse_address``).
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cepdim.functions.address import geocode_query, null_marker, parse_address, to_coordinate
 from cepdim.functions.stamps import ingestion_stamps, time_of_day_micros
-from cepdim.operators.lookups import best_geocodes, best_responses, classified_responses
+from cepdim.operators.lookups import best_geocodes, best_responses, classified_responses, geocode_text_variants
 
 FULL = (
     '{"cep": "%s", "logradouro": "Rua A", "complemento": "", "bairro": "B",'
@@ -145,3 +145,42 @@ def test_time_of_day_reads_missing_fraction_as_zero(spark):
     df = spark.createDataFrame([("10:00:00",), ("10:00:00.000000",), ("09:59:59.999999",), ("x",)], "h string")
     got = [r[0] for r in df.select(time_of_day_micros(F.col("h"))).collect()]
     assert got[0] == got[1] == 36_000_000_000 and got[2] == got[0] - 1 and got[3] is None
+
+
+def test_geocode_text_variants(spark):
+    # Search texts and geocoder rows are made up for the test.
+    hits = spark.createDataFrame(
+        [
+            ("01001000", "01001000 Rua A C"),
+            ("01001001", "01001001 Praça É Çidade"),
+            ("01001002", "01001002  Rua B D"),
+            ("01001003", "01001003 Rua E F"),
+            ("01001004", "01001004 Rua G H"),
+            ("01001005", None),
+            ("01001006", "01001006 Rua I J"),
+        ],
+        "request_code string, geo_query string",
+    )
+    geo = spark.createDataFrame(
+        [
+            ("01001000 Rua A C", 1.0, 2.0, False),
+            ("01001000 rua a c", 1.0, 2.0, False),
+            ("01001001 praça é çidade", 3.0, 4.0, False),
+            ("01001002\tRua B D ", None, None, True),
+            ("01001002 RUA B D", 5.0, None, False),
+            ("01001002 RUA B D", None, 6.0, False),
+            ("01001003 Rua E  F", None, None, True),
+            ("01001003 Rua E F ", 7.0, 8.0, False),
+            ("01001004 RuaG H", 9.0, 9.0, False),
+            (None, 0.0, 0.0, False),
+        ],
+        "geo_query string, geo_lat double, geo_lon double, geo_failed boolean",
+    )
+    out = {r["request_code"]: r.asDict() for r in geocode_text_variants(hits, geo).collect()}
+    assert sorted(out) == ["01001001", "01001002", "01001003"]
+    assert out["01001001"]["variant_query"] == "01001001 praça é çidade"
+    assert (out["01001001"]["n_variants"], out["01001001"]["variant_matched"]) == (1, True)
+    assert out["01001002"]["variant_query"] == "01001002\tRua B D "
+    assert (out["01001002"]["n_variants"], out["01001002"]["variant_matched"]) == (2, False)
+    assert out["01001003"]["variant_query"] == "01001003 Rua E  F"
+    assert (out["01001003"]["n_variants"], out["01001003"]["variant_matched"]) == (2, True)
