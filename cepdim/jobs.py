@@ -156,6 +156,15 @@ def source_code_profile(spark: SparkSession, root: str, column: str = "postal_co
     return discover.source_code_profile(t.source_rows, t.address_dim, t.code_rejects, column)
 
 
+def source_code_profile_by_column(spark: SparkSession, root: str) -> DataFrame:
+    """Per source table and code column named by the catalog: the code profile of that column."""
+    t = TableSet(spark, root)
+    # The catalog names a handful of columns, bounded by the width of the source schema.
+    rows = t.source_catalog.select("code_column").where(F.col("code_column").isNotNull()).distinct().collect()
+    columns = sorted(r["code_column"] for r in rows)
+    return discover.source_code_profile_by_column(t.source_rows, t.address_dim, t.code_rejects, columns)
+
+
 def source_coverage(spark: SparkSession, root: str, column: str = "postal_code") -> DataFrame:
     """Per source table: kept rows split into known, rejected and pending."""
     t = TableSet(spark, root)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cepdim.functions.codes import ascii_digit_count, is_kept_code, normalize_code
+from cepdim.functions.codes import ascii_digit_count, code_text, is_kept_code, normalize_code
 from cepdim.operators.discovery import exclude_seen, first_codes
 from cepdim.operators.filters import drop_null_code, kept_codes, kept_or_null
 from cepdim.session import broadcast_if_small
@@ -100,16 +100,42 @@ def source_code_profile(
     dropped row of an origin folded into a single null-code row, so the later
     join against the seen keys works on distinct codes only.
     """
-    raw = read_codes(source, column)
+    return _code_profile(read_codes(source, column), ["table_origin"], addresses, rejects)
+
+
+def source_code_profile_by_column(
+    source: DataFrame, addresses: DataFrame, rejects: DataFrame, columns: list[str]
+) -> DataFrame:
+    """The profile of ``source_code_profile`` for every column in ``columns``, in one scan.
+
+    Each source row is unpivoted into one ``(code_column, raw_code)`` pair per
+    column, so the sources are read once however many columns are compared;
+    the result has one row per (origin, column), to choose the column a source
+    should be read from.
+    """
+    missing = [c for c in columns if c not in source.columns]
+    if missing:
+        raise ValueError(f"source has no columns {missing}; columns are {source.columns}")
+    pairs = [
+        F.struct(F.lit(c).alias("code_column"), code_text(c, source.schema[c].dataType).alias("raw_code"))
+        for c in dict.fromkeys(columns)
+    ]
+    raw = source.select("table_origin", F.explode(F.array(*pairs)).alias("pair")).select(
+        "table_origin", "pair.code_column", "pair.raw_code"
+    )
+    return _code_profile(raw, ["table_origin", "code_column"], addresses, rejects)
+
+
+def _code_profile(raw: DataFrame, keys: list[str], addresses: DataFrame, rejects: DataFrame) -> DataFrame:
     code = normalize_code(F.col("raw_code"))
     kept = is_kept_code(code)
     per_code = raw.select(
-        "table_origin",
+        *keys,
         F.when(kept, code).alias("zipcode"),
         F.col("raw_code").isNull().alias("is_null"),
         (~F.coalesce(kept, F.lit(False))).alias("dropped"),
         (F.coalesce(kept, F.lit(False)) & (ascii_digit_count(F.col("raw_code")) > 8)).alias("truncated"),
-    ).groupBy("table_origin", "zipcode").agg(
+    ).groupBy(*keys, "zipcode").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("is_null"), 1)).alias("null_rows"),
         F.count(F.when(F.col("dropped"), 1)).alias("dropped_rows"),
@@ -117,7 +143,7 @@ def source_code_profile(
     )
     seen = read_seen_keys(addresses, rejects).select("zipcode", F.lit(True).alias("seen"))
     marked = per_code.join(seen, "zipcode", "left")
-    return marked.groupBy("table_origin").agg(
+    return marked.groupBy(*keys).agg(
         F.sum("rows").alias("rows"),
         F.sum("null_rows").alias("null_rows"),
         F.sum("dropped_rows").alias("dropped_rows"),

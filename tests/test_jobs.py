@@ -45,3 +45,27 @@ def test_repaired_tables_have_one_row_per_key(spark, data_root):
     assert dim.count() == dim.select("zipcode").distinct().count()
     assert rejects.count() == rejects.select("zipcode").distinct().count()
     assert rejects.where("zipcode IS NULL").count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_profile_by_column_agrees_with_one_column_profiles(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
+    by_column = {(r["table_origin"], r["code_column"]): r.asDict() for r in jobs.source_code_profile_by_column(spark, root).collect()}
+    columns = {column for _, column in by_column}
+    assert columns == {"postal_code", "delivery_code", "postal_code_num"}
+    for column in columns:
+        for r in jobs.source_code_profile(spark, root, column=column).collect():
+            got = dict(by_column[(r["table_origin"], column)])
+            got.pop("code_column")
+            assert got == r.asDict()
+
+
+def test_profile_by_column_refuses_unknown_and_float_columns(spark):
+    from cepdim.plans.discover import source_code_profile_by_column
+
+    source = spark.createDataFrame([(1, "a.b.c", "01001000", 1.5)], "row_id long, table_origin string, postal_code string, f double")
+    seen = spark.createDataFrame([], "zipcode string")
+    with pytest.raises(ValueError):
+        source_code_profile_by_column(source, seen, seen, ["postal_code", "missing"])
+    with pytest.raises(TypeError):
+        source_code_profile_by_column(source, seen, seen, ["postal_code", "f"])
