@@ -23,13 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cepdim.llm.blocks import BLOCK, pairs_of_parts, roots, whole_blocks
 from cepdim.llm.components import connected_components
 from cepdim.llm.sampling import bounded_sample
 from cepdim.session import materialize
 
-# Vectors of a bucket that are compared in one piece, on average.
-BLOCK = 512
-
 
 def near_duplicate_vectors(
     embeddings: DataFrame,
@@ -113,23 +111,15 @@ def _search(distinct: DataFrame, min_cosine: float, tables: int, bits: int, fit_
         ),
         "codes",
     )
-    slots = coded.select("node", F.posexplode("keys").alias("slot", "bucket"))
-    parts = F.ceil(F.col("count") / BLOCK).cast("int")
-    shared = slots.groupBy("slot", "bucket").count().where("count > 1").withColumn("parts", parts)
-    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    blocks = (
-        coded.select("*", F.posexplode("keys").alias("slot", "bucket"))
-        .join(shared, ["slot", "bucket"])
-        .withColumn("part", part)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .withColumn("low", F.least("part", "other"))
-        .withColumn("high", F.greatest("part", "other"))
+    members = coded.select("*", F.posexplode("keys").alias("slot", "key")).withColumn(
+        "bucket", F.col("slot").cast("long") * 2**32 + F.col("key")
     )
-    block = ["slot", "bucket", "low", "high"]
+    shared = members.groupBy("bucket").count().where("count > 1")
     return (
-        blocks.select(*block, "part", "node", "copies", "vector", "keys")
-        .repartition(*block)
-        .sortWithinPartitions(*block)
+        pairs_of_parts(members, shared, "node")
+        .select(*BLOCK, "slot", "part", "node", "copies", "vector", "keys")
+        .repartition(*BLOCK)
+        .sortWithinPartitions(*BLOCK)
         .mapInArrow(lambda batches: _compare(batches, min_cosine), "node long, links long, root long")
     )
 
@@ -188,58 +178,25 @@ def _encode(
 
 
 def _compare(batches: Iterable[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
-    """Compare the vectors of every block; a block may continue in the next batch."""
-    rest = None
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        rows = pa.concat_tables([rest, rows]) if rest is not None else rows
-        starts = _starts(rows)
-        if len(starts) < 2:
-            rest = rows
+    for rows, starts in whole_blocks(batches):
+        _, low, high, slot, part, node, copies = (rows.column(i).to_numpy() for i in range(7))
+        vectors = np.frombuffer(b"".join(rows.column("vector").to_pylist())).reshape(len(node), -1)
+        keys = rows.column("keys").combine_chunks().flatten().to_numpy().reshape(len(node), -1)
+        pairs = []
+        for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(node)]):
+            if end - start > 1:
+                block = vectors[start:end]
+                pairs.append(np.argwhere(np.triu(block @ block.T >= min_cosine, 1)) + start)
+        if not sum(map(len, pairs)):
             continue
-        yield from _linked(rows.slice(0, starts[-1]), min_cosine)
-        rest = rows.slice(starts[-1])
-    if rest is not None and rest.num_rows:
-        yield from _linked(rest, min_cosine)
-
-
-def _starts(rows: pa.Table) -> np.ndarray:
-    """Where a new block begins."""
-    block = np.stack([rows.column(i).to_numpy() for i in range(4)])
-    changes = (block[:, 1:] != block[:, :-1]).any(axis=0)
-    return np.r_[0, np.flatnonzero(changes) + 1] if rows.num_rows else np.zeros(0, int)
-
-
-def _linked(rows: pa.Table, min_cosine: float) -> Iterator[pa.RecordBatch]:
-    slot, _, low, high, part, node, copies = (rows.column(i).to_numpy() for i in range(7))
-    vectors = np.frombuffer(b"".join(rows.column("vector").to_pylist())).reshape(len(node), -1)
-    keys = rows.column("keys").combine_chunks().flatten().to_numpy().reshape(len(node), -1)
-    starts = _starts(rows)
-    pairs = []
-    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(node)]):
-        if end - start > 1:
-            block = vectors[start:end]
-            a, b = np.nonzero(np.triu(block @ block.T >= min_cosine, 1))
-            if len(a):
-                pairs.append(np.stack([a, b]) + start)
-    if not pairs:
-        return
-    a, b = np.concatenate(pairs, axis=1)
-    # Two different parts of a bucket meet only to compare one with the other.
-    once = (low[a] == high[a]) | (part[a] != part[b])
-    a, b = a[once], b[once]
-    first = (keys[a] == keys[b]).argmax(axis=1) == slot[a]
-    links = np.zeros(len(node), np.int64)
-    np.add.at(links, a[first], copies[b[first]])
-    np.add.at(links, b[first], copies[a[first]])
-    root = node.copy()
-    while True:
-        least = np.minimum(root[a], root[b])
-        before = root.copy()
-        np.minimum.at(root, a, least)
-        np.minimum.at(root, b, least)
-        if (root == before).all():
-            break
-    some = np.unique(np.r_[a, b])
-    columns = [pa.array(x[some]) for x in (node, links, root)]
-    yield pa.RecordBatch.from_arrays(columns, names=["node", "links", "root"])
+        a, b = np.concatenate(pairs).T
+        # Two different parts of a bucket meet only to compare one with the other.
+        once = (low[a] == high[a]) | (part[a] != part[b])
+        a, b = a[once], b[once]
+        first = (keys[a] == keys[b]).argmax(axis=1) == slot[a]
+        links = np.zeros(len(node), np.int64)
+        np.add.at(links, a[first], copies[b[first]])
+        np.add.at(links, b[first], copies[a[first]])
+        some = np.unique(np.r_[a, b])
+        columns = [pa.array(x[some]) for x in (node, links, roots(node, a, b))]
+        yield pa.RecordBatch.from_arrays(columns, names=["node", "links", "root"])

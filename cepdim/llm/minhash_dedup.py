@@ -9,10 +9,11 @@
 3. Signatures are cut into bands.  Representatives that agree in a band share a
    bucket, and each is compared only with the smallest and the largest id of
    the bucket: at most two pairs per member instead of all pairs.
-4. Where a bucket then still holds more than one component, the pairs between its
-   different components are compared too, so that no link found by any bucket
-   is lost.  Pairs whose set sizes already rule out the similarity are left out.
-5. Every pair is confirmed on the full sets of the two whole texts.
+   Pairs whose set sizes already rule out the similarity are left out.
+4. Where a bucket then still holds more than one component, all its members are
+   compared, in blocks, so that no link is lost.  Only a spanning forest of the links
+   leaves a block, never the pairs.
+5. Every link is confirmed on the full sets of the two whole texts.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cepdim.llm.blocks import BLOCK, pairs_of_parts, roots, whole_blocks
 from cepdim.llm.components import connected_components
 from cepdim.llm.words import jaccard_at_least, mix, shingle_set, text_blocks
 from cepdim.session import materialize
@@ -86,12 +88,11 @@ def _links(docs: DataFrame, distinct: DataFrame, width: int, percent: int) -> Da
         )
         .where("low.doc_id < high.doc_id")
     )
-    similar_size = "100 * least({0}, {1}) >= %d * greatest({0}, {1})" % percent
     stars = (
         members.join(ends, "band")
         .select("doc_id", "n_shingles", F.explode(F.array("low", "high")).alias("end"))
         .where("doc_id <> end.doc_id")
-        .where(similar_size.format("n_shingles", "end.n_shingles"))
+        .where(100 * F.least("n_shingles", "end.n_shingles") >= percent * F.greatest("n_shingles", "end.n_shingles"))
         .select(
             F.greatest("doc_id", "end.doc_id").alias("a"), F.least("doc_id", "end.doc_id").alias("b")
         )
@@ -103,30 +104,23 @@ def _links(docs: DataFrame, distinct: DataFrame, width: int, percent: int) -> Da
     placed = (
         members.join(ends.select("band"), "band")
         .join(components, F.col("doc_id") == F.col("node"), "left")
-        .select("band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
+        .select(F.col("band").alias("bucket"), "doc_id", F.coalesce("component", "doc_id").alias("component"))
     )
     placed = materialize(placed, "bucket-members")
     mixed = (
-        placed.groupBy("band")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        placed.groupBy("bucket")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("count"))
         .where("low < high")
-        .select("band")
     )
-    left = placed.join(mixed, "band")
-    right = left.select(
-        "band",
-        F.col("doc_id").alias("other"),
-        F.col("n_shingles").alias("other_n"),
-        F.col("component").alias("other_component"),
+    blocks = (
+        pairs_of_parts(placed.drop("component"), mixed.select("bucket", "count"), "doc_id")
+        .join(docs.select("doc_id", "text"), "doc_id")
+        .select(*BLOCK, "doc_id", "text")
+        .repartition(*BLOCK)
+        .sortWithinPartitions(*BLOCK)
     )
-    between = (
-        left.join(right, "band")
-        .where("component < other_component")
-        .where(similar_size.format("n_shingles", "other_n"))
-        .select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b"))
-        .distinct()
-    )
-    return linked.unionByName(materialize(_confirmed(docs, between, width, percent), "links"))
+    between = blocks.mapInArrow(lambda batches: _compare_blocks(batches, width, percent), "a long, b long")
+    return linked.unionByName(materialize(between, "links"))
 
 
 def _confirmed(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -156,6 +150,43 @@ def _compare(batches: Iterable[pa.RecordBatch], width: int, percent: int) -> Ite
             yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _compare_blocks(batches: Iterable[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
+    for rows, starts in whole_blocks(batches):
+        ids = rows.column("doc_id").to_numpy()
+        for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(ids)]):
+            texts = rows.column("text").slice(start, end - start).to_pylist()
+            a, b = similar_pairs([shingle_set(text.encode(), width) for text in texts], percent)
+            root = roots(ids[start:end], a, b)
+            found = root != ids[start:end]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[start:end][found]), pa.array(root[found])], names=["a", "b"]
+            )
+
+
+def similar_pairs(sets: list[np.ndarray], percent: int, cells: int = 8_000_000) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of all pairs with 100 * |a and b| >= percent * |a or b|.
+
+    Shared hashes are the columns of a matrix of zeros and ones, built in pieces of about
+    ``cells`` cells, whose product with itself counts what two sets have in common.
+    """
+    n, sizes = len(sets), np.array([len(s) for s in sets])
+    column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)[1:]
+    shared = count[column] > 1
+    row = np.repeat(np.arange(n), sizes)[shared]
+    column = np.unique(column[shared], return_inverse=True)[1]
+    common = np.zeros((n, n))
+    step = max(1, cells // n)
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, step):
+        low, high = np.searchsorted(column, [first, first + step])
+        has = np.zeros((n, min(step, int(column[-1]) + 1 - first)), np.float32)
+        has[row[low:high], column[low:high] - first] = 1
+        common += has @ has.T
+    either = sizes[:, None] + sizes - common
+    return np.nonzero(np.triu((common > 0) & (100 * common >= percent * either), 1))
+
+
 def _sketch(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     bins = BANDS * ROWS_PER_BAND
     # Every bin looks for a substitute in a fixed random order of all bins.
