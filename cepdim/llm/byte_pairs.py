@@ -24,7 +24,7 @@ from cepdim.llm.vocabulary import SPLIT_PATTERN, read_ranks
 from cepdim.llm.words import text_blocks
 
 # Words a worker remembers before it starts afresh; it bounds memory, not what is encoded.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 _MERGE = """
 WITH RECURSIVE word(w, tokens) USING KEY (w) AS (
@@ -85,7 +85,7 @@ def decode_ids(encoded: DataFrame, ranks_file: str) -> DataFrame:
 
 def _encode(batches: Iterable[pa.RecordBatch], ranks_file: str) -> Iterator[pa.RecordBatch]:
     tokenizer = _tokenizer(ranks_file)
-    for part, texts in text_blocks(batches, max_bytes=8_000_000):
+    for part, texts in text_blocks(batches, max_bytes=4_000_000):
         ids = tokenizer.encode([(t or b"").decode() for t in texts])
         yield pa.RecordBatch.from_arrays(
             [
@@ -99,7 +99,7 @@ def _encode(batches: Iterable[pa.RecordBatch], ranks_file: str) -> Iterator[pa.R
 
 def _decode(batches: Iterable[pa.RecordBatch], ranks_file: str) -> Iterator[pa.RecordBatch]:
     tokenizer = _tokenizer(ranks_file)
-    for part, ids in text_blocks(batches, max_bytes=8_000_000, text="ids"):
+    for part, ids in text_blocks(batches, max_bytes=4_000_000, text="ids"):
         decoded = tokenizer.decode([x or b"" for x in ids])
         yield pa.RecordBatch.from_arrays(
             [*part.columns[:-1], pa.array(decoded, pa.binary())],
@@ -121,20 +121,11 @@ class Tokenizer:
         self._byte = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         self._split = regex.compile(SPLIT_PATTERN)
         self._words: dict[str, bytes] = {}
+        self._stored: set[str] = set()
         self._db = duckdb.connect(config={"threads": 1, "memory_limit": "500MB", "temp_directory": ""})
-        halves = [
-            (ranks[token[:i]] * 65536 + ranks[token[i:]], rank)
-            for token, rank in ranks.items()
-            for i in range(1, len(token))
-            if token[:i] in ranks and token[i:] in ranks
-        ]
-        pairs, merged = np.array(halves, np.int64).reshape(-1, 2).T
-        self._store("merges", pa.table({"pair": pairs, "merged": merged}))
-        # Bytes as the characters of the same number, as SQL joins text and not bytes.
-        pieces = [token.decode("latin-1") for token in ranks]
-        self._store("vocabulary", pa.table({"id": pa.array(ranks.values(), pa.uint32()), "piece": pieces}))
 
     def _store(self, name: str, rows: pa.Table) -> None:
+        self._stored.add(name)
         self._db.register("given", rows)
         self._db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
         self._db.unregister("given")
@@ -145,8 +136,26 @@ class Tokenizer:
         self._db.unregister(name)
         return result
 
+    def _store_merges(self) -> None:
+        ranks = self._ranks
+        halves = [
+            (ranks[token[:i]] * 65536 + ranks[token[i:]], rank)
+            for token, rank in ranks.items()
+            for i in range(1, len(token))
+            if token[:i] in ranks and token[i:] in ranks
+        ]
+        pairs, merged = np.array(halves, np.int64).reshape(-1, 2).T
+        self._store("merges", pa.table({"pair": pairs, "merged": merged}))
+
+    def _store_vocabulary(self) -> None:
+        # Bytes as the characters of the same number, as SQL joins text and not bytes.
+        pieces = [token.decode("latin-1") for token in self._ranks]
+        self._store("vocabulary", pa.table({"id": pa.array(self._ranks.values(), pa.uint32()), "piece": pieces}))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
+        if "merges" not in self._stored:
+            self._store_merges()
         if len(self._words) > REMEMBERED:
             self._words.clear()
         split = [self._split.findall(text) for text in texts]
@@ -174,6 +183,8 @@ class Tokenizer:
 
     def decode(self, texts: list[bytes]) -> list[bytes]:
         """The bytes that each text's ids stand for."""
+        if "vocabulary" not in self._stored:
+            self._store_vocabulary()
         sizes = [len(ids) // 4 for ids in texts]
         flat = np.frombuffer(b"".join(texts), "<u4")
         table = pa.table(
