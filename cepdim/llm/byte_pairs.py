@@ -4,7 +4,7 @@ A vocabulary with ranks becomes a merge table: two neighbouring tokens join when
 bytes together are a token, and that token's id is the rank of the pair.  A task splits
 its texts into words, and for the words it has not met yet a recursive query turns each
 word's tokens into (word, position) rows, joins them with the merge table and contracts
-the leftmost pair of the smallest rank, until no word changes.  Decoding joins the ids
+the leftmost pair of the smallest rank wherever the word has it, until no word changes.  Decoding joins the ids
 with the vocabulary and puts the bytes together in order.
 """
 
@@ -26,20 +26,20 @@ from cepdim.llm.words import text_blocks
 # Words a worker remembers before it starts afresh; it bounds memory, not what is encoded.
 REMEMBERED = 500_000
 
+# Tokens are written as the characters after the first 65,536, so that one word is one string.
 _MERGE = """
 WITH RECURSIVE word(w, tokens) USING KEY (w) AS (
     SELECT w, tokens FROM words
   UNION ALL
-    SELECT w, tokens[:best % 4294967296 - 1] || [best // 4294967296] || tokens[best % 4294967296 + 2:]
+    SELECT w, replace(tokens, substring(tokens, best % 4294967296, 2), chr((65536 + best // 4294967296)::INT))
     FROM word
     JOIN (
         SELECT w, min(merged * 4294967296 + position) AS best
         FROM (
             SELECT w,
-                   unnest(range(1, len(tokens))) AS position,
-                   unnest(list_transform(list_zip(tokens[:-2], tokens[2:]), lambda p: p[1] * 65536 + p[2])) AS pair
-            FROM word
-            WHERE len(tokens) > 1
+                   unnest(range(1, len(split))) AS position,
+                   unnest(list_transform(list_zip(split[:-2], split[2:]), lambda p: p[1] || p[2])) AS pair
+            FROM (SELECT w, string_split(tokens, '') AS split FROM word WHERE length(tokens) > 1)
         )
         JOIN merges USING (pair)
         GROUP BY w
@@ -118,7 +118,7 @@ class Tokenizer:
 
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks
-        self._byte = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        self._byte = {b: 65536 + ranks[bytes([b])] for b in range(256)}
         self._split = regex.compile(SPLIT_PATTERN)
         self._words: dict[str, bytes] = {}
         self._stored: set[str] = set()
@@ -139,12 +139,12 @@ class Tokenizer:
     def _store_merges(self) -> None:
         ranks = self._ranks
         halves = [
-            (ranks[token[:i]] * 65536 + ranks[token[i:]], rank)
+            (chr(65536 + ranks[token[:i]]) + chr(65536 + ranks[token[i:]]), rank)
             for token, rank in ranks.items()
             for i in range(1, len(token))
             if token[:i] in ranks and token[i:] in ranks
         ]
-        pairs, merged = np.array(halves, np.int64).reshape(-1, 2).T
+        pairs, merged = zip(*halves)
         self._store("merges", pa.table({"pair": pairs, "merged": merged}))
 
     def _store_vocabulary(self) -> None:
@@ -173,13 +173,11 @@ class Tokenizer:
         spelled = [s for s, r in zip(spelled, whole) if r is None]
         if not words:
             return
-        ends = np.cumsum([0, *map(len, spelled)]).astype(np.int32)
-        tokens = self._byte[np.frombuffer(b"".join(spelled), np.uint8)]
-        table = pa.table({"w": np.arange(len(words)), "tokens": pa.ListArray.from_arrays(ends, tokens)})
-        merged = self._rows("words", table, _MERGE).column("tokens").combine_chunks()
-        ids = merged.flatten().to_numpy().astype("<u4").tobytes()
-        ends = np.cumsum([0, *merged.value_lengths().to_pylist()]) * 4
-        yield from ((word, ids[a:b]) for word, a, b in zip(words, ends[:-1].tolist(), ends[1:].tolist()))
+        # One character for each byte, then for each token.
+        tokens = [s.decode("latin-1").translate(self._byte) for s in spelled]
+        merged = self._rows("words", pa.table({"w": range(len(words)), "tokens": tokens}), _MERGE)
+        for word, tokens in zip(words, merged.column("tokens").to_pylist()):
+            yield word, (np.frombuffer(tokens.encode("utf-32-le"), "<u4") - np.uint32(65536)).tobytes()
 
     def decode(self, texts: list[bytes]) -> list[bytes]:
         """The bytes that each text's ids stand for."""
