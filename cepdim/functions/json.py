@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 
 
 def parse_json(text: Column) -> Column:
-    """Parse ``text`` into a VARIANT; null when it is null or not valid JSON."""
-    return F.try_parse_json(text)
+    """Parse ``text`` into a VARIANT; null when it is null or not exactly one JSON value.
+
+    The parser stops after the first value.  Text that can stand both in a list and in an
+    object holds nothing else.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    return F.when(named.isNotNull(), F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def json_kind(value: Column) -> Column:

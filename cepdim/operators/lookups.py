@@ -20,6 +20,7 @@ from cepdim.functions.address import (
     parse_address,
     to_coordinate,
 )
+from cepdim.session import materialize
 
 OK_STATUS = 200
 
@@ -51,7 +52,13 @@ def best_geocodes(geocodes: DataFrame) -> DataFrame:
     both = F.col("geo_lat").isNotNull() & F.col("geo_lon").isNotNull()
     failed = ~F.coalesce(F.col("geo_failed") == F.lit(False), F.lit(False))
     best = first_by(rows, ["geo_query"], [~both, failed, F.col("geo_lat"), F.col("geo_lon"), F.col("fetched_at")])
-    return best.withColumn("matched", F.col("geo_lat").isNotNull() & F.col("geo_lon").isNotNull())
+    return best.select(
+        "geo_query",
+        "geo_lat",
+        "geo_lon",
+        "geo_failed",
+        (F.col("geo_lat").isNotNull() & F.col("geo_lon").isNotNull()).alias("matched"),
+    )
 
 
 def geocode_text_variants(hits: DataFrame, geocodes: DataFrame) -> DataFrame:
@@ -172,5 +179,11 @@ def classified_responses(responses: DataFrame, geocodes: DataFrame) -> DataFrame
 
 def lookup_addresses(codes: DataFrame, responses: DataFrame) -> DataFrame:
     """Attach the best response (``http_status, body, fetched_at``) to each code; none keeps nulls."""
-    best = best_responses(responses).withColumnRenamed("request_code", "zipcode")
-    return codes.select("zipcode").join(best, "zipcode", "left")
+    codes = materialize(codes.select("zipcode"), "asked-codes")
+    best = best_responses(responses_to(codes, "zipcode", responses)).withColumnRenamed("request_code", "zipcode")
+    return codes.join(best, "zipcode", "left")
+
+
+def responses_to(codes: DataFrame, column: str, responses: DataFrame) -> DataFrame:
+    """The responses to the codes in ``column``, so that others are not sorted and shuffled."""
+    return responses.join(codes.select(F.col(column).alias("request_code")), "request_code", "left_semi")

@@ -9,13 +9,9 @@ from cepdim.functions.codes import ascii_digit_count, code_text, is_kept_code, n
 from cepdim.operators.discovery import exclude_seen, first_codes
 from cepdim.operators.filters import drop_null_code, kept_codes, kept_or_null
 from cepdim.session import broadcast_if_small
-from cepdim.sources.codes import active_sources, origin_of_rank, read_codes, read_source_codes
+from cepdim.sources.codes import read_codes, read_source_codes
 from cepdim.sources.targets import read_seen_keys
 
-# Source ranks in [0, 62] fit in one bit of a long each, so the set of sources
-# holding a code can be aggregated as a bit mask in a single hash aggregate.
-_MASK_BITS = 63
-
 
 def pending_codes(
     source: DataFrame,
@@ -49,29 +45,11 @@ def code_owner(source: DataFrame, catalog: DataFrame, addresses: DataFrame, reje
     ``source_rank`` holding it) and ``n_sources``, the number of active sources
     holding it.  All sources are read in one scan of ``source``.
     """
-    sources = active_sources(catalog)
-    kept = kept_or_null(read_source_codes(source, catalog, sources))
-    if sources is not None:
-        ranks = [rank for rank, _, _ in sources]
-        lo, hi = (min(ranks), max(ranks)) if ranks else (None, None)
-    else:
-        bounds = catalog.where(F.col("active")).agg(F.min("source_rank").alias("lo"), F.max("source_rank").alias("hi")).first()
-        lo, hi = bounds["lo"], bounds["hi"]
-    if lo is not None and lo >= 0 and hi < _MASK_BITS:
-        mask = F.expr("shiftleft(CAST(1 AS BIGINT), source_rank)")
-        owners = kept.groupBy("zipcode").agg(
-            F.min("source_rank").alias("source_rank"), F.bit_or(mask).alias("_mask")
-        ).select("zipcode", "source_rank", F.bit_count("_mask").cast("long").alias("n_sources"))
-    else:
-        pairs = kept.groupBy("zipcode", "source_rank").agg()
-        owners = pairs.groupBy("zipcode").agg(
-            F.min("source_rank").alias("source_rank"), F.count(F.lit(1)).alias("n_sources")
-        )
+    pairs = kept_or_null(read_source_codes(source, catalog)).select("zipcode", "source_rank").distinct()
+    owners = pairs.groupBy("zipcode").agg(
+        F.min("source_rank").alias("source_rank"), F.count(F.lit(1)).alias("n_sources")
+    )
     pending = exclude_seen(drop_null_code(owners), addresses, rejects)
-    origin_of = origin_of_rank(sources) if sources else None
-    if origin_of is not None:
-        return pending.select("zipcode", F.element_at(origin_of, F.col("source_rank")).alias("table_origin"),
-                              "source_rank", "n_sources")
     active = catalog.where(F.col("active")).select("source_rank", "table_origin")
     return pending.join(broadcast_if_small(active), "source_rank").select(
         "zipcode", "table_origin", "source_rank", "n_sources"
@@ -84,7 +62,7 @@ def pending_by_source(source: DataFrame, catalog: DataFrame, addresses: DataFram
     One row per ``(table_origin, zipcode)`` with the source's rank and the number
     of its rows giving the code.
     """
-    kept = kept_or_null(read_source_codes(source, catalog, active_sources(catalog)))
+    kept = kept_or_null(read_source_codes(source, catalog))
     per_source = kept.groupBy("table_origin", "source_rank", "zipcode").agg(F.count(F.lit(1)).alias("rows"))
     return exclude_seen(drop_null_code(per_source), addresses, rejects).select(
         "table_origin", "zipcode", "source_rank", "rows"
@@ -175,29 +153,25 @@ def source_coverage(source: DataFrame, addresses: DataFrame, rejects: DataFrame,
 
 
 def pending_count_estimate(
-    source: DataFrame, addresses: DataFrame, rejects: DataFrame, column: str = "postal_code", rsd: float = 0.01
+    source: DataFrame, addresses: DataFrame, rejects: DataFrame, column: str = "postal_code"
 ) -> DataFrame:
-    """A per-source estimate of the number of distinct pending codes, with the exact row count.
-
-    One scan: rows are reduced to one row per (origin, kept code) by a hash
-    aggregate with a map-side partial step (dropped rows fold into one null-code
-    row per origin), marked seen or not with one join, and the pending codes of
-    each origin go into a HyperLogLog++ sketch (``approx_count_distinct`` with
-    relative standard deviation ``rsd``), so the last step merges small fixed-size
-    sketches instead of shuffling codes.  Origins without a kept row are left out.
+    """Per source, the number of distinct pending codes and of rows, to size lookup budgets.
+
+    Rows are reduced to one per (origin, kept code) before the join with the seen
+    keys, so the codes are distinct by then and their exact count costs no more than
+    a sketch would.  Origins without a kept row are left out.
     """
-    raw = read_codes(source, column)
     code = normalize_code(F.col("raw_code"))
-    per_code = raw.select("table_origin", F.when(is_kept_code(code), code).alias("zipcode")).groupBy(
-        "table_origin", "zipcode"
-    ).agg(F.count(F.lit(1)).alias("n"))
+    per_code = read_codes(source, column).select(
+        "table_origin", F.when(is_kept_code(code), code).alias("zipcode")
+    ).groupBy("table_origin", "zipcode").agg(F.count(F.lit(1)).alias("n"))
     seen = read_seen_keys(addresses, rejects).select("zipcode", F.lit(True).alias("seen"))
     marked = per_code.join(seen, "zipcode", "left")
     pending = F.when(F.col("zipcode").isNotNull() & F.col("seen").isNull(), F.col("zipcode"))
     return (
         marked.groupBy("table_origin")
         .agg(
-            F.approx_count_distinct(pending, rsd).cast("double").alias("pending_estimate"),
+            F.count(pending).cast("double").alias("pending_estimate"),
             F.sum("n").alias("rows"),
             F.count("zipcode").alias("_kept"),
         )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cepdim.frames import first_by
@@ -17,8 +17,10 @@ from cepdim.operators.lookups import (
     choose_coordinates,
     final_status,
     parsed_responses,
+    responses_to,
 )
 from cepdim.schemas import ADDRESS_COLUMNS
+from cepdim.session import materialize
 
 RESOLVED_COLUMNS = ("request_code", "table_origin", "status", *ADDRESS_COLUMNS)
 
@@ -26,11 +28,12 @@ RESOLVED_COLUMNS = ("request_code", "table_origin", "status", *ADDRESS_COLUMNS)
 def resolve_lookups(codes: DataFrame, responses: DataFrame, geocodes: DataFrame) -> DataFrame:
     """Attach to each ``request_code`` of ``codes`` its best response, parsed, geocoded, with ``status``.
 
-    Responses are reduced to one per code before the join and parsed only for
-    the requested codes; only directory hits are joined with the geocodes.  A
-    code without any response row gets status ``retry``.
+    Only responses to the requested codes, and geocodes of their hits, are reduced to the
+    best one.  The codes and the parsed hits are stored for that, so neither is
+    computed twice.  A code without any response row gets status ``retry``.
     """
-    best = best_responses(responses).withColumn("has_response", F.lit(True))
+    codes = materialize(codes, "requested-codes")
+    best = best_responses(responses_to(codes, "request_code", responses)).withColumn("has_response", F.lit(True))
     looked = codes.join(best, "request_code", "left").withColumn(
         "has_response", F.coalesce(F.col("has_response"), F.lit(False))
     )
@@ -38,7 +41,9 @@ def resolve_lookups(codes: DataFrame, responses: DataFrame, geocodes: DataFrame)
     parsed = parsed.withColumn(
         "directory_status", F.when(F.col("has_response"), F.col("directory_status")).otherwise(F.lit("retry"))
     )
-    with_geo = attach_geocodes(parsed, best_geocodes(geocodes))
+    parsed = materialize(parsed, "parsed-responses")
+    asked = geocodes.join(parsed.select("geo_query"), "geo_query", "left_semi")
+    with_geo = attach_geocodes(parsed, best_geocodes(asked))
     return with_geo.withColumn("status", final_status(F.col("directory_status"), F.col("geo_failed")))
 
 
@@ -120,18 +125,19 @@ def code_mismatches(responses: DataFrame, addresses: DataFrame) -> DataFrame:
 
     ``returned_known`` tells whether the returned code is already an address key
     and ``requests_for_code`` how many such requests share the returned code
-    (a window over the returned code, so the hits are read once).
+    (counted before the join, so a code that many requests get is combined in each task).
     """
     hits = parsed_responses(best_responses(responses)).where(F.col("directory_status") == "found")
     mismatched = hits.where(F.col("cep") != F.col("request_code")).select(
         "request_code",
         F.col("cep").alias("returned_code"),
-        F.count(F.lit(1)).over(Window.partitionBy("cep")).alias("requests_for_code"),
     )
+    mismatched = materialize(mismatched, "returned-codes")
+    counts = mismatched.groupBy("returned_code").agg(F.count(F.lit(1)).alias("requests_for_code"))
     known = addresses.select(F.col("zipcode").alias("returned_code")).where(
         F.col("returned_code").isNotNull()
     ).distinct().withColumn("returned_known", F.lit(True))
-    return mismatched.join(known, "returned_code", "left").select(
+    return mismatched.join(counts.join(known, "returned_code", "left"), "returned_code").select(
         "request_code",
         "returned_code",
         F.coalesce(F.col("returned_known"), F.lit(False)).alias("returned_known"),

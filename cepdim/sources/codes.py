@@ -21,21 +21,6 @@ def read_codes(source: DataFrame, column: str, origin_column: str = "table_origi
     return source.select(F.col("row_id"), F.col(origin_column).alias("table_origin"), raw.alias("raw_code"))
 
 
-# Catalogs up to this many active sources are turned into literal expressions
-# (an IN filter pushed into the scan and a map from origin to rank); larger
-# ones are joined as a table instead.
-LITERAL_SOURCES = 1000
-
-
-def active_sources(catalog: DataFrame, max_rows: int = LITERAL_SOURCES) -> list[tuple[int, str, str]] | None:
-    """``(source_rank, table_origin, code_column)`` of the active catalog rows, or None if more than ``max_rows``."""
-    active = catalog.where(F.col("active")).select("source_rank", "table_origin", "code_column")
-    rows = active.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return None
-    return sorted((r["source_rank"], r["table_origin"], r["code_column"]) for r in rows)
-
-
 def _code_choice(source: DataFrame, selector: str, columns: list[str]) -> Column:
     choice = None
     for name in columns:
@@ -47,42 +32,13 @@ def _code_choice(source: DataFrame, selector: str, columns: list[str]) -> Column
     return choice if choice is not None else F.lit(None).cast("string")
 
 
-_UNSET = object()
-
-
-def read_source_codes(
-    source: DataFrame, catalog: DataFrame, sources: list[tuple[int, str, str]] | None | object = _UNSET
-) -> DataFrame:
+def read_source_codes(source: DataFrame, catalog: DataFrame) -> DataFrame:
     """``row_id, table_origin, source_rank, raw_code`` for every active catalog source in one scan.
 
-    Each catalog row names the column to read for its origin.  The catalog is
-    a small configuration table: once its size is checked it becomes literal
-    expressions, so the origin filter is pushed into the Parquet scan and no
-    join is needed.  A very large catalog, or one that lists an origin twice,
-    is joined instead (broadcast after a size check).  Rows of absent or
-    inactive origins are dropped.  ``sources`` may pass the result of
-    ``active_sources`` read earlier.
+    Each catalog row names the column to read for its origin.  The catalog is joined,
+    as a broadcast once its size is checked, and only the columns that it names are read.
+    Rows of absent or inactive origins are dropped.
     """
-    if sources is _UNSET:
-        sources = active_sources(catalog)
-    origins = [origin for _, origin, _ in sources] if sources is not None else []
-    if sources is not None and len(set(origins)) == len(origins):
-        columns = sorted({column for _, _, column in sources})
-        rows = source.select("row_id", "table_origin", *columns).where(F.col("table_origin").isin(origins))
-        if not sources:
-            return rows.select(
-                "row_id", "table_origin", F.lit(None).cast("int").alias("source_rank"),
-                F.lit(None).cast("string").alias("raw_code"),
-            )
-        column_of = F.create_map(*[F.lit(x) for _, origin, column in sources for x in (origin, column)])
-        rank_of = F.create_map(*[F.lit(x) for rank, origin, _ in sources for x in (origin, rank)])
-        picked = rows.withColumn("code_column", F.element_at(column_of, F.col("table_origin")))
-        return picked.select(
-            "row_id",
-            "table_origin",
-            F.element_at(rank_of, F.col("table_origin")).cast("int").alias("source_rank"),
-            _code_choice(source, "code_column", columns).alias("raw_code"),
-        )
     active = catalog.where(F.col("active")).select("table_origin", "source_rank", "code_column")
     columns = sorted(r["code_column"] for r in active.select("code_column").distinct().collect())
     return (
@@ -92,13 +48,6 @@ def read_source_codes(
     )
 
 
-def origin_of_rank(sources: list[tuple[int, str, str]] | None) -> Column | None:
-    """A map from ``source_rank`` to ``table_origin`` of the given active sources, or None without them."""
-    if not sources:
-        return None
-    return F.create_map(*[F.lit(x) for rank, origin, _ in sources for x in (rank, origin)])
-
-
 def tag_origin(codes: DataFrame, project: str, dataset: str, table: str) -> DataFrame:
     """Attach the qualified source name ``project.dataset.table`` as ``table_origin``."""
     return codes.withColumn("table_origin", F.lit(f"{project}.{dataset}.{table}"))

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from cepdim.schemas import ADDRESS_DIM, CODE_REJECTS
+from cepdim.sources.targets import read_or_empty
 
 
 class TableSet:
@@ -25,17 +29,23 @@ class TableSet:
             self._frames[name] = self.spark.read.parquet(self.path(name))
         return self._frames[name]
 
+    def read_target(self, name: str, schema: StructType) -> DataFrame:
+        """A target table with its fixed schema; empty as long as nothing has been loaded."""
+        if name not in self._frames:
+            self._frames[name] = read_or_empty(self.spark, [self.path(name)], schema)
+        return self._frames[name]
+
     @property
     def source_rows(self) -> DataFrame:
         return self.read("source_rows")
 
     @property
     def address_dim(self) -> DataFrame:
-        return self.read("address_dim")
+        return self.read_target("address_dim", ADDRESS_DIM)
 
     @property
     def code_rejects(self) -> DataFrame:
-        return self.read("code_rejects")
+        return self.read_target("code_rejects", CODE_REJECTS)
 
     @property
     def lookup_responses(self) -> DataFrame:

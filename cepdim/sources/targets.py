@@ -18,6 +18,23 @@ from pyspark.sql.types import StructType
 from cepdim.schemas import ADDRESS_DIM, CODE_REJECTS
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been written at ``path``."""
+    try:
+        spark.read.schema("zipcode string").parquet(path)
+        return True
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
+def read_or_empty(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
+    """The rows at those ``paths`` that exist, with ``schema``."""
+    found = [path for path in paths if exists(spark, path)]
+    return spark.read.schema(schema).parquet(*found) if found else spark.createDataFrame([], schema)
+
+
 @dataclass(frozen=True)
 class Target:
     """An insert-only Parquet table.
@@ -40,30 +57,21 @@ class Target:
     def rejects(cls, path: str, *snapshots: str) -> "Target":
         return cls(path, CODE_REJECTS, tuple(snapshots))
 
-    def exists(self, spark: SparkSession) -> bool:
-        try:
-            spark.read.schema(self.schema).parquet(self.path)
-            return True
-        except AnalysisException:
-            return False
-
     def ensure(self, spark: SparkSession) -> None:
         """Create the table with its schema if it does not exist yet."""
-        if not self.exists(spark):
+        if not exists(spark, self.path):
             spark.createDataFrame([], self.schema).write.mode("append").parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows: the snapshots and everything appended so far.
 
-        A table without snapshots is created with its schema if missing; with
-        snapshots, the append folder is created by the first append.
+        Snapshots that do not exist count as empty.  The append folder is created with its schema
+        if there is nothing to read yet.
         """
-        if self.exists(spark):
-            return spark.read.schema(self.schema).parquet(*self.snapshots, self.path)
-        if self.snapshots:
-            return spark.read.schema(self.schema).parquet(*self.snapshots)
-        self.ensure(spark)
-        return spark.read.schema(self.schema).parquet(self.path)
+        paths = [path for path in (*self.snapshots, self.path) if exists(spark, path)]
+        if not paths:
+            self.ensure(spark)
+        return read_or_empty(spark, paths or [self.path], self.schema)
 
     def keys(self, spark: SparkSession) -> DataFrame:
         """Distinct non-null ``zipcode`` values, exactly as stored."""

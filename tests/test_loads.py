@@ -9,7 +9,7 @@ from cepdim.plans import load
 from cepdim.plans.resolve import RESOLVED_COLUMNS
 from cepdim.schemas import ADDRESS_DIM
 from cepdim.sources.tables import TableSet
-from cepdim.sources.targets import Target
+from cepdim.sources.targets import Target, exists
 
 RUN_TS = "2027-01-01T03:00:00Z"
 
@@ -60,7 +60,7 @@ def test_rejects_drop_null_keys_and_none_origin(spark):
 
 def test_target_is_created_with_its_schema(spark, scratch):
     target = Target.addresses(os.path.join(scratch, "address_dim"))
-    assert not target.exists(spark)
+    assert not exists(spark, target.path)
     assert target.read(spark).count() == 0
     assert target.read(spark).schema == ADDRESS_DIM
 
