@@ -172,7 +172,7 @@ def source_coverage(spark: SparkSession, root: str, column: str = "postal_code")
 
 
 def pending_count_estimate(spark: SparkSession, root: str, column: str = "postal_code") -> DataFrame:
-    """Fast per-source estimate of the pending code count, within a few percent."""
+    """The number of pending codes and of rows of every source, to size lookup budgets."""
     t = TableSet(spark, root)
     return discover.pending_count_estimate(t.source_rows, t.address_dim, t.code_rejects, column)
 
