@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from cepdim.functions import address as address_fns
 from cepdim.functions.stamps import ingestion_stamps
 from cepdim.operators import audit, batches, discovery, filters, lookups, merge
-from cepdim.operators.fetch import replay_directory
-from cepdim.plans import discover, load, resolve
+from cepdim.plans import discover, enrich, load, recover, requests, resolve
+from cepdim.schemas import REQUEST_LOG
 from cepdim.session import new_work_dir
 from cepdim.sources import codes as source_codes
 from cepdim.sources import messages
@@ -150,6 +150,18 @@ def pending_by_source(spark: SparkSession, root: str) -> DataFrame:
     return discover.pending_by_source(t.source_rows, t.source_catalog, t.address_dim, t.code_rejects)
 
 
+def pending_codes_by_first_day(spark: SparkSession, root: str) -> DataFrame:
+    """Pending codes of each active source by the day a source row first carried them."""
+    t = TableSet(spark, root)
+    return discover.pending_codes_by_first_day(t.source_rows, t.source_catalog, t.address_dim, t.code_rejects)
+
+
+def enrich_source_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every source row with the address of its code, or the reason why it has none."""
+    t = TableSet(spark, root)
+    return enrich.enrich_source_rows(t.source_rows, t.source_catalog, t.address_dim, t.code_rejects)
+
+
 def source_code_profile(spark: SparkSession, root: str, column: str = "postal_code") -> DataFrame:
     """Per source table: rows, nulls, dropped, truncated, distinct and pending codes."""
     t = TableSet(spark, root)
@@ -357,15 +369,10 @@ def rejects_now_found(spark: SparkSession, root: str) -> DataFrame:
     return resolve.rejects_now_found(t.code_rejects, t.lookup_responses, t.geo_results)
 
 
-def fetch_lookups(spark: SparkSession, root: str, partitions: int = 8) -> DataFrame:
-    """Ask a directory once per distinct requested code, spread over ``partitions`` tasks.
-
-    The directory here replays the recorded calls of ``lookup_responses``, each
-    task reading only the rows of its own keys.
-    """
+def geocode_distance(spark: SparkSession, root: str) -> DataFrame:
+    """How far the geocoder's place lies from the directory's, for every found code with both."""
     t = TableSet(spark, root)
-    keys = t.lookup_responses.select(F.col("request_code").alias("key"))
-    return replay_directory(keys, t.path("lookup_responses"), partitions)
+    return lookups.geocode_distance(t.lookup_responses, t.geo_results)
 
 
 # ---------------------------------------------------------------- run reports
@@ -462,6 +469,17 @@ def load_code_lists(spark: SparkSession, root: str, run_ts: datetime | str = RUN
     return result.codes
 
 
+def recover_rejects(
+    spark: SparkSession, root: str, run_ts: datetime | str = RUN_TS, out_dir: str | None = None
+) -> DataFrame:
+    """Load rejected codes that the directory now knows; the repaired reject table goes to ``out_dir``."""
+    t = TableSet(spark, root)
+    addresses, rejects, work = _targets(spark, t, "recover-rejects")
+    return recover.recover_rejects(
+        spark, t.lookup_responses, t.geo_results, addresses, rejects, out_dir or f"{work}/repaired_rejects", work, run_ts
+    )
+
+
 def drain_backlog(spark: SparkSession, root: str, n: int = ROUND_SIZE, run_ts: datetime | str = RUN_TS) -> DataFrame:
     """Work off the pending set in rounds of at most ``n`` codes; one row per attempted code."""
     from cepdim.plans.backlog import drain_backlog as drain
@@ -483,6 +501,37 @@ def route_requests(spark: SparkSession, root: str) -> DataFrame:
     return routed.select("msg_id", "kind", "table_origin", "code_column", "n_codes")
 
 
+def dispatch_requests(spark: SparkSession, root: str, size: int = BATCH_SIZE, out_dir: str | None = None) -> DataFrame:
+    """Serve all table requests of the log: pending codes as code-list messages.
+
+    The messages are written to ``out_dir`` (a fresh folder by default) with the columns of the
+    request log, so the loaders can read them.  Requests that name an unknown column are set aside.
+    """
+    t = TableSet(spark, root)
+    work = new_work_dir(spark, "dispatch-requests")
+    sent = requests.dispatch_requests(t.request_log, t.source_rows, t.address_dim, t.code_rejects, size)
+    sent = load.stage(sent, f"{work}/batches")
+    load.stage(requests.unknown_columns(t.request_log), f"{work}/unknown_columns")
+    messages_ = sent.withColumn("sent_at", F.col("received_at")).select(*REQUEST_LOG.names)
+    load.stage(messages_, out_dir or f"{work}/messages")
+    return sent
+
+
+def handle_requests(spark: SparkSession, root: str, run_ts: datetime | str = RUN_TS) -> DataFrame:
+    """Work off the whole request log, table requests and code lists; one row per distinct code."""
+    t = TableSet(spark, root)
+    addresses, rejects, work = _targets(spark, t, "handle-requests")
+    return requests.handle_requests(
+        spark, t.request_log, t.source_rows, t.lookup_responses, t.geo_results, addresses, rejects, run_ts, work
+    ).codes
+
+
+def message_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """How many codes of each posted code list are known, rejected or were never handled."""
+    t = TableSet(spark, root)
+    return requests.message_outcomes(t.request_log, t.address_dim, t.code_rejects)
+
+
 def quarantine_messages(spark: SparkSession, root: str) -> DataFrame:
     """Messages the loader cannot use, with the reason; written to a side table and read back."""
     routed = messages.quarantine_reason(messages.route_requests(TableSet(spark, root).request_log))

@@ -46,18 +46,20 @@ def address_conflicts(addresses: DataFrame) -> DataFrame:
     Racing inserts can store a key twice with different values (a street in
     capitals, other coordinates).  ``differing_fields`` lists, in column order,
     the fields with more than one distinct value among the key's rows, null
-    counting as a value; an empty list means exact repeats.
+    counting as a value; an empty list means exact repeats.  Repeated keys are found
+    first, so only their rows are compared.
     """
     fields = [c for c in ADDRESS_COLUMNS if c != "zipcode"]
     distinct_values = [
         (F.countDistinct(F.col(c)) + F.max(F.col(c).isNull().cast("int"))).alias(c) for c in fields
     ]
-    per_key = (
+    repeated = (
         addresses.where(F.col("zipcode").isNotNull())
         .groupBy("zipcode")
-        .agg(F.count(F.lit(1)).alias("n_rows"), *distinct_values)
+        .agg(F.count(F.lit(1)).alias("n_rows"))
         .where(F.col("n_rows") > 1)
     )
+    per_key = addresses.join(repeated, "zipcode").groupBy("zipcode", "n_rows").agg(*distinct_values)
     differing = F.array_compact(F.array(*[F.when(F.col(c) > 1, F.lit(c)) for c in fields]))
     return per_key.select("zipcode", "n_rows", differing.alias("differing_fields"))
 

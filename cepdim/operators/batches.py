@@ -14,7 +14,8 @@ _PREFIX = 3
 
 
 def assign_batches(
-    codes: DataFrame, size: int = BATCH_SIZE, drop_partial: bool = False, checkpoint_input: bool = True
+    codes: DataFrame, size: int = BATCH_SIZE, drop_partial: bool = False, checkpoint_input: bool = True,
+    group: str = "table_origin",
 ) -> DataFrame:
     """Number each origin's codes in ascending string order and cut them into batches of ``size``.
 
@@ -28,29 +29,30 @@ def assign_batches(
 
     The codes are read twice (for the counts and for the numbering), so they are
     first written once under ``spark.checkpoint.dir`` unless ``checkpoint_input``
-    is false (for an input that is already a stored table).
+    is false (for an input that is already a stored table).  ``group`` names the column
+    whose values are numbered apart.
     """
-    keyed = codes.select("zipcode", "table_origin").withColumn("_prefix", F.substring("zipcode", 1, _PREFIX))
+    keyed = codes.select("zipcode", group).withColumn("_prefix", F.substring("zipcode", 1, _PREFIX))
     if checkpoint_input:
         keyed = materialize(keyed, "batch-input")
-    counts = keyed.groupBy("table_origin", "_prefix").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("table_origin").orderBy("_prefix").rowsBetween(Window.unboundedPreceding, -1)
+    counts = keyed.groupBy(group, "_prefix").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(group).orderBy("_prefix").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        F.col("table_origin").alias("_origin"),
+        F.col(group).alias("_origin"),
         F.col("_prefix").alias("_offset_prefix"),
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_n").over(Window.partitionBy("table_origin")).alias("_total"),
+        F.sum("_n").over(Window.partitionBy(group)).alias("_total"),
     )
     joined = keyed.join(
         offsets,
-        F.col("table_origin").eqNullSafe(F.col("_origin")) & (F.col("_prefix") == F.col("_offset_prefix")),
-    ).select("zipcode", "table_origin", "_prefix", "_offset", "_total")
-    within = Window.partitionBy("table_origin", "_prefix").orderBy("zipcode")
+        F.col(group).eqNullSafe(F.col("_origin")) & (F.col("_prefix") == F.col("_offset_prefix")),
+    ).select("zipcode", group, "_prefix", "_offset", "_total")
+    within = Window.partitionBy(group, "_prefix").orderBy("zipcode")
     numbered = joined.withColumn("_number", F.col("_offset") + F.row_number().over(within))
     batched = numbered.withColumn("batch_id", F.floor((F.col("_number") - 1) / size).cast("int"))
     if drop_partial:
         batched = batched.where(F.col("batch_id") < F.floor(F.col("_total") / size))
-    return batched.select("zipcode", "table_origin", "batch_id")
+    return batched.select("zipcode", group, "batch_id")
 
 
 def pack_batches(batches: DataFrame) -> DataFrame:

@@ -47,12 +47,13 @@ def fetch_lookups(
 
     ``fetch`` returns a dict of the non-key columns of ``schema``; the key goes
     into the first field of ``schema``.  Exceptions are turned into a row by
-    ``on_error`` (by default every other column null).  A client with a
-    ``prefetch(keys)`` method is given each Arrow batch of keys first, so it can
-    ask for them in one request.
+    ``on_error``; by default the row of a failed call, which keeps the code pending.  A
+    client with a ``prefetch(keys)`` method is given each Arrow batch of keys first, so it
+    can ask for them in one request.
     """
     key_field = schema.fields[0].name
     other = [f.name for f in schema.fields[1:]]
+    on_error = on_error or _FAILURES[key_field]
 
     def call_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = 0.0
@@ -69,7 +70,7 @@ def fetch_lookups(
                 try:
                     values = fetch(key)
                 except Exception as exc:  # a failed call must not fail the job
-                    values = on_error(key, exc) if on_error else {}
+                    values = on_error(key, exc)
                 row = {key_field: key}
                 row.update({name: values.get(name) for name in other})
                 out.append(row)
@@ -89,57 +90,14 @@ def geocoder_failure(key: str, exc: BaseException) -> dict[str, Any]:
     return {"geo_lat": None, "geo_lon": None, "geo_failed": True, "fetched_at": datetime.now(timezone.utc)}
 
 
-class RecordedDirectory:
-    """A directory client that replays recorded calls from a response table in Parquet.
-
-    Each task reads only the rows of the keys it is asked for (the key filter
-    is pushed into the Parquet reader) and answers with the latest recorded
-    call of each key; a key that was never recorded raises ``KeyError``.  It
-    lets a load be rerun against earlier answers without calling the service.
-    """
-
-    def __init__(self, path: str):
-        self.path = path
-        self._cache: dict[str, dict[str, Any]] = {}
-        self._asked: set[str] = set()
-
-    def prefetch(self, keys: list[str]) -> None:
-        import pyarrow.dataset as ds
-
-        table = ds.dataset(self.path, format="parquet").to_table(
-            columns=["request_code", "http_status", "body", "fetched_at"],
-            filter=ds.field("request_code").isin(keys),
-        )
-        self._asked.update(keys)
-        frame = table.to_pandas().sort_values("fetched_at", kind="stable")
-        for row in frame.itertuples(index=False):
-            self._cache[row.request_code] = {"http_status": row.http_status, "body": row.body}
-
-    def __call__(self, key: str) -> dict[str, Any]:
-        if key not in self._cache and key not in self._asked:
-            self.prefetch([key])
-        found = self._cache.pop(key)
-        status = found["http_status"]
-        return {
-            "http_status": None if pd.isna(status) else int(status),
-            "body": found["body"],
-            "fetched_at": datetime.now(timezone.utc),
-        }
-
-
-def replay_directory(keys: DataFrame, path: str, partitions: int, key_column: str = "key") -> DataFrame:
-    """Fetch every distinct key from the recorded calls in ``path``; unrecorded keys become failures."""
-    return fetch_lookups(
-        keys, RecordedDirectory(path), LOOKUP_RESPONSES, partitions, key_column, on_error=directory_failure
-    )
+# The failure row of each response table, by its key column.
+_FAILURES = {"request_code": directory_failure, "geo_query": geocoder_failure}
 
 
 __all__ = [
     "GEO_RESULTS",
     "LOOKUP_RESPONSES",
-    "RecordedDirectory",
     "directory_failure",
     "fetch_lookups",
     "geocoder_failure",
-    "replay_directory",
 ]

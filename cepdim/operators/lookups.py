@@ -23,6 +23,7 @@ from cepdim.functions.address import (
 from cepdim.session import materialize
 
 OK_STATUS = 200
+EARTH_RADIUS_KM = 6371.0
 
 
 def best_responses(responses: DataFrame) -> DataFrame:
@@ -177,6 +178,29 @@ def classified_responses(responses: DataFrame, geocodes: DataFrame) -> DataFrame
     return with_geo.withColumn("status", final_status(F.col("directory_status"), F.col("geo_failed")))
 
 
+def geocode_distance(responses: DataFrame, geocodes: DataFrame) -> DataFrame:
+    """``request_code, geo_query, distance_km``: how far the geocoder's place lies from the directory's.
+
+    Found codes for which both give a pair of numbers.  The distance is that of a great circle
+    on a sphere of radius 6,371 km, and null where a value is not finite or out of range.
+    """
+    both = classified_responses(responses, geocodes).where((F.col("status") == "found") & F.col("matched"))
+    points = both.select(
+        "request_code",
+        "geo_query",
+        to_coordinate(F.col("latitude")).alias("lat_a"),
+        to_coordinate(F.col("longitude")).alias("lon_a"),
+        coordinate_from_double(F.col("geo_lat")).alias("lat_b"),
+        coordinate_from_double(F.col("geo_lon")).alias("lon_b"),
+    ).where(F.col("lat_a").isNotNull() & F.col("lon_a").isNotNull())
+    lat_a, lon_a, lat_b, lon_b = (F.radians(F.col(c).cast("double")) for c in ("lat_a", "lon_a", "lat_b", "lon_b"))
+    chord = F.pow(F.sin((lat_a - lat_b) / 2), 2) + F.cos(lat_a) * F.cos(lat_b) * F.pow(F.sin((lon_a - lon_b) / 2), 2)
+    in_range = (F.greatest(F.abs("lat_a"), F.abs("lat_b")) <= 90) & (F.greatest(F.abs("lon_a"), F.abs("lon_b")) <= 180)
+    known = in_range & F.col("lat_b").isNotNull() & F.col("lon_b").isNotNull()
+    distance = 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
+    return points.select("request_code", "geo_query", F.when(known, distance).alias("distance_km"))
+
+
 def lookup_addresses(codes: DataFrame, responses: DataFrame) -> DataFrame:
     """Attach the best response (``http_status, body, fetched_at``) to each code; none keeps nulls."""
     codes = materialize(codes.select("zipcode"), "asked-codes")

@@ -6,9 +6,8 @@ them and appends the new rows, until a round finds nothing left.
 
 The pending set and the outcome of every code do not change between rounds
 (they depend only on the recorded responses), so both are computed and staged
-once.  A round then only needs the staged outcomes, the codes attempted so far
-and the keys inserted so far, which keeps each round small however large the
-source tables are.  Each round's selection is written before its appends and a
+once, in code order.  Rounds go in that order too, so a round only reads the outcomes
+after the last attempted code, and the keys inserted so far.  Each round's selection is written before its appends and a
 marker after them, so a stopped run resumes where it stopped: an unfinished
 round is finished against the targets' actual keys, then the next round starts.
 """
@@ -119,11 +118,11 @@ def drain_backlog(
         marked = outcomes.join(known, outcomes["zipcode"] == known["_known"], "left").select(
             *RESOLVED_COLUMNS, F.col("_known").isNotNull().alias("initially_known")
         )
-        resolved = stage(marked, f"{work_dir}/resolved")
+        resolved = stage(marked.orderBy("request_code"), f"{work_dir}/resolved")
 
     attempted = read_if_exists(spark, f"{work_dir}/rounds")
     done = read_if_exists(spark, f"{work_dir}/done")
-    last = attempted.agg(F.max("round")).first()[0] if attempted is not None else None
+    last, after = attempted.agg(F.max("round"), F.max("request_code")).first() if attempted is not None else (None, None)
     finished = done.agg(F.max("round")).first()[0] if done is not None else None
     r = 1 if last is None else last
     if last is not None and finished != last:
@@ -135,20 +134,18 @@ def drain_backlog(
 
     rounds_run = 0
     while max_rounds is None or rounds_run < max_rounds:
-        attempted = read_if_exists(spark, f"{work_dir}/rounds")
         inserted = read_if_exists(spark, f"{work_dir}/inserts")
-        candidates = resolved
-        if attempted is not None:
-            candidates = candidates.join(attempted.select("request_code"), "request_code", "left_anti")
+        candidates = resolved if after is None else resolved.where(F.col("request_code") > after)
         if inserted is not None:
             hidden = inserted.where(F.col("target") == "address").select(F.col("stored_key").alias("request_code"))
             candidates = candidates.join(hidden, "request_code", "left_anti")
         selected = stage(
             candidates.orderBy("request_code").limit(n), _round_paths(work_dir, r)["selected"], mode="overwrite"
         )
-        size = selected.count()
+        size, reached = selected.agg(F.count(F.lit(1)), F.max("request_code")).first()
         if size == 0:
             break
+        after = reached
         log.info("round %d: %d codes", r, size)
         _finish_round(spark, selected, addresses, rejects, work_dir, r, run_ts, resuming=False)
         r += 1

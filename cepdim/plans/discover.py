@@ -69,6 +69,20 @@ def pending_by_source(source: DataFrame, catalog: DataFrame, addresses: DataFram
     )
 
 
+def pending_codes_by_first_day(
+    source: DataFrame, catalog: DataFrame, addresses: DataFrame, rejects: DataFrame
+) -> DataFrame:
+    """Per active source and UTC day: how many of its pending codes a row first carried on that day.
+
+    Every row giving a code counts, in any spelling and however late it arrived.
+    """
+    rows = kept_or_null(read_source_codes(source, catalog, keep=["updated_at"]))
+    first = rows.groupBy("table_origin", "source_rank", "zipcode").agg(F.min("updated_at").alias("first_seen"))
+    pending = exclude_seen(drop_null_code(first), addresses, rejects)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("first_seen") / 86_400).cast("int"))
+    return pending.groupBy("table_origin", day.alias("first_day")).agg(F.count(F.lit(1)).alias("codes"))
+
+
 def source_code_profile(
     source: DataFrame, addresses: DataFrame, rejects: DataFrame, column: str = "postal_code"
 ) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,8 @@ def read_codes(source: DataFrame, column: str, origin_column: str = "table_origi
     return source.select(F.col("row_id"), F.col(origin_column).alias("table_origin"), raw.alias("raw_code"))
 
 
-def _code_choice(source: DataFrame, selector: str, columns: list[str]) -> Column:
+def code_choice(source: DataFrame, selector: str, columns: list[str]) -> Column:
+    """The text of that one of ``columns`` which column ``selector`` names; null for other names."""
     choice = None
     for name in columns:
         if name not in source.columns:
@@ -32,19 +35,19 @@ def _code_choice(source: DataFrame, selector: str, columns: list[str]) -> Column
     return choice if choice is not None else F.lit(None).cast("string")
 
 
-def read_source_codes(source: DataFrame, catalog: DataFrame) -> DataFrame:
+def read_source_codes(source: DataFrame, catalog: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``row_id, table_origin, source_rank, raw_code`` for every active catalog source in one scan.
 
     Each catalog row names the column to read for its origin.  The catalog is joined,
     as a broadcast once its size is checked, and only the columns that it names are read.
-    Rows of absent or inactive origins are dropped.
+    Rows of absent or inactive origins are dropped.  ``keep`` names further columns to return.
     """
     active = catalog.where(F.col("active")).select("table_origin", "source_rank", "code_column")
     columns = sorted(r["code_column"] for r in active.select("code_column").distinct().collect())
     return (
-        source.select("row_id", "table_origin", *columns)
+        source.select("row_id", "table_origin", *keep, *columns)
         .join(broadcast_if_small(active), "table_origin")
-        .select("row_id", "table_origin", "source_rank", _code_choice(source, "code_column", columns).alias("raw_code"))
+        .select("row_id", "table_origin", "source_rank", *keep, code_choice(source, "code_column", columns).alias("raw_code"))
     )
 
 

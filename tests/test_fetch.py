@@ -1,13 +1,8 @@
 """Calling a lookup client once per distinct key across tasks."""
 
-import os
-
-from pyspark.sql import functions as F
-
-from cepdim.operators.fetch import directory_failure, fetch_lookups, replay_directory
+from cepdim.operators.fetch import fetch_lookups
 from cepdim.operators.lookups import classified_responses
-from cepdim.schemas import LOOKUP_RESPONSES
-from cepdim.sources.tables import TableSet
+from cepdim.schemas import GEO_RESULTS, LOOKUP_RESPONSES
 
 
 class Directory:
@@ -22,7 +17,7 @@ class Directory:
 
 def test_one_call_per_distinct_key_and_failures_become_retry(spark):
     keys = spark.createDataFrame([(k,) for k in ["01001000", "01001000", "01001001", "01001009", None]], "key string")
-    fetched = fetch_lookups(keys, Directory(), LOOKUP_RESPONSES, partitions=3, on_error=directory_failure)
+    fetched = fetch_lookups(keys, Directory(), LOOKUP_RESPONSES, partitions=3)
     rows = {r["request_code"]: r for r in fetched.collect()}
     assert sorted(rows) == ["01001000", "01001001", "01001009"]
     assert rows["01001009"]["http_status"] is None
@@ -31,15 +26,11 @@ def test_one_call_per_distinct_key_and_failures_become_retry(spark):
     assert statuses == {"01001000": "found", "01001001": "not_found", "01001009": "retry"}
 
 
-def test_replay_answers_with_the_latest_recorded_call(spark, data_root):
-    t = TableSet(spark, os.path.join(data_root, "sf0.001"))
-    keys = t.lookup_responses.select(F.col("request_code").alias("key")).union(spark.createDataFrame([("99999999",)], "key string"))
-    replayed = {r["request_code"]: (r["http_status"], r["body"]) for r in replay_directory(keys, t.path("lookup_responses"), 4).collect()}
-    latest = (
-        t.lookup_responses.groupBy("request_code")
-        .agg(F.max_by(F.struct("http_status", "body"), "fetched_at").alias("x"))
-        .select("request_code", "x.*")
-    )
-    expected = {r["request_code"]: (r["http_status"], r["body"]) for r in latest.collect()}
-    assert replayed.pop("99999999") == (None, None)
-    assert replayed == expected
+def test_failed_geocoder_call_keeps_the_code_pending(spark):
+    def outage(text):
+        raise ConnectionError("made-up outage for the test")
+
+    directory = fetch_lookups(spark.createDataFrame([("01001000",)], "key string"), Directory(), LOOKUP_RESPONSES, 1)
+    texts = classified_responses(directory, spark.createDataFrame([], GEO_RESULTS)).select("geo_query")
+    places = fetch_lookups(texts, outage, GEO_RESULTS, 1, "geo_query")
+    assert [r["status"] for r in classified_responses(directory, places).collect()] == ["retry"]
