@@ -27,6 +27,7 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _UUID = re.compile(r"[0-9A-Fa-f]{8}-(?:[0-9A-Fa-f]{4}-){3}[0-9A-Fa-f]{12}")
+_SEPARATORS = frozenset("+/_=-")
 # Hexadecimal lengths of MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512.
 _DIGEST_LENGTHS = {32, 40, 56, 64, 96, 128}
 
@@ -46,8 +47,8 @@ def find_secrets(docs: DataFrame, ranks_file: str, random: RandomStrings = Rando
     code points and ``end`` is exclusive.  ``assign`` is a value of 12 or more
     characters given to a password, secret, token or API key; ``access`` an access
     key of 18 or more; ``hex`` 16 or more hexadecimal digits; ``random`` any other
-    string that tokenises badly.  ``random`` spans touch no other span.  A null or
-    empty text has no secrets, repeated rows each get their row, and an empty table
+    string that tokenises badly, also next to one of the others.  ``random`` spans
+    overlap no other span.  A null or empty text has no secrets, repeated rows each get their row, and an empty table
     gives an empty result.
     """
     return docs.select("doc_id", "text").mapInArrow(
@@ -105,14 +106,25 @@ def spans(text: str, encode, random: RandomStrings) -> list[tuple[str, int, int]
     found = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 12]
     found += [("access", *m.span()) for m in _ACCESS.finditer(text) if len(m[0]) >= 18]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    known = list(found)
-    for m in re.finditer(r"[A-Za-z0-9+/_=-]{%d,}" % random.min_chars, text):
-        start, end = m.span()
-        if not any(start < b and a < end for _, a, b in known) and _is_random(m[0], encode, random):
-            found.append(("random", start, end))
+    rest = _blanked(text, found)
+    for m in re.finditer(r"[A-Za-z0-9+/_=-]{%d,}" % random.min_chars, rest):
+        if _is_random(m[0], encode, random):
+            found.append(("random", *m.span()))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def _blanked(text: str, found: list[tuple[str, int, int]]) -> str:
+    """A text with spaces for the spans found so far and for the separators that join them to what is left."""
+    if not found:
+        return text
+    chars = list(text)
+    for _, start, end in found:
+        start -= text[start - 1 : start] in _SEPARATORS
+        end += text[end : end + 1] in _SEPARATORS
+        chars[start:end] = " " * (end - start)
+    return "".join(chars)
+
+
 def _is_random(string: str, encode, random: RandomStrings) -> bool:
     if _is_known(string):
         return False
