@@ -27,6 +27,8 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _UUID = re.compile(r"[0-9A-Fa-f]{8}-(?:[0-9A-Fa-f]{4}-){3}[0-9A-Fa-f]{12}")
+# A word with up to four closing digits, or a number.
+_PLAIN = re.compile("([A-Za-z]*)[0-9]{0,4}|[0-9]+")
 _SEPARATORS = frozenset("+/_=-")
 # Hexadecimal lengths of MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512.
 _DIGEST_LENGTHS = {32, 40, 56, 64, 96, 128}
@@ -34,10 +36,15 @@ _DIGEST_LENGTHS = {32, 40, 56, 64, 96, 128}
 
 @dataclass(frozen=True)
 class RandomStrings:
-    """A string of at least ``min_chars`` characters is random below ``chars_per_token``."""
+    """A string of at least ``min_chars`` characters is random below ``chars_per_token``.
+
+    Letters count as words from ``letters_per_token`` on, which few words of 16 or more
+    letters miss and few random ones reach.
+    """
 
     min_chars: int = 16
     chars_per_token: float = 2.2
+    letters_per_token: float = 1.9
 
 
 def find_secrets(docs: DataFrame, ranks_file: str, random: RandomStrings = RandomStrings()) -> DataFrame:
@@ -48,8 +55,8 @@ def find_secrets(docs: DataFrame, ranks_file: str, random: RandomStrings = Rando
     characters given to a password, secret, token or API key; ``access`` an access
     key of 18 or more; ``hex`` 16 or more hexadecimal digits; ``random`` any other
     string that tokenises badly, also next to one of the others.  ``random`` spans
-    overlap no other span.  A null or empty text has no secrets, repeated rows each get their row, and an empty table
-    gives an empty result.
+    overlap no other span.  A null or empty text has no secrets, repeated rows each
+    get their row, and an empty table gives an empty result.
     """
     return docs.select("doc_id", "text").mapInArrow(
         lambda batches: _find(batches, ranks_file, random),
@@ -126,13 +133,34 @@ def _blanked(text: str, found: list[tuple[str, int, int]]) -> str:
 
 
 def _is_random(string: str, encode, random: RandomStrings) -> bool:
-    if _is_known(string):
+    if _is_digest(string) or _is_identifier(string, encode, random):
         return False
-    return len(string) < random.chars_per_token * (len(encode(string)) // 4)
+    return len(string) < random.chars_per_token * _tokens(string, encode)
+
+
+def _tokens(string: str, encode) -> int:
+    return len(encode(string)) // 4
+
 
+def _is_digest(string: str) -> bool:
+    """Whether a string is a digest or a UUID."""
+    return bool(_UUID.fullmatch(string) or re.fullmatch("[0-9A-Fa-f]+", string) and len(string) in _DIGEST_LENGTHS)
 
-def _is_known(string: str) -> bool:
-    """Whether a string is a digest, a UUID, or an identifier made of plain words and plain numbers."""
-    if _UUID.fullmatch(string) or re.fullmatch("[0-9A-Fa-f]+", string) and len(string) in _DIGEST_LENGTHS:
-        return True
-    return all(re.fullmatch("[A-Za-z]*[0-9]{0,4}|[0-9]+", part) for part in re.split("[+/_=-]", string))
+
+def _is_identifier(string: str, encode, random: RandomStrings) -> bool:
+    """Whether a string is made of plain numbers and of words that tokenise as such.
+
+    Short words, whose few tokens say little, are measured together, and names in capitals
+    like ``MAX_DATATYPE_LEN`` as if in small letters, which vocabularies cover better.
+    Up to three letters can be any abbreviation and are not measured.
+    """
+    parts = [_PLAIN.fullmatch(part) for part in re.split("[+/_=-]", string)]
+    if not all(parts):
+        return False
+    words = [part[1] for part in parts if len(part[1] or "") > 3]
+    groups = [[word] for word in words if len(word) >= random.min_chars]
+    groups.append([word.lower() if word.isupper() else word for word in words if len(word) < random.min_chars])
+    return all(
+        sum(map(len, group)) >= random.letters_per_token * sum(_tokens(word, encode) for word in group)
+        for group in groups
+    )
