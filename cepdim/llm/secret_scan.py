@@ -29,6 +29,8 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 _UUID = re.compile(r"[0-9A-Fa-f]{8}-(?:[0-9A-Fa-f]{4}-){3}[0-9A-Fa-f]{12}")
 # A word with up to four closing digits, or a number.
 _PLAIN = re.compile("([A-Za-z]*)[0-9]{0,4}|[0-9]+")
+# A UUID, or what lies between two separators.
+_PART = re.compile(rf"(?<![A-Za-z0-9]){_UUID.pattern}(?![A-Za-z0-9])|[A-Za-z0-9]+")
 _SEPARATORS = frozenset("+/_=-")
 # Hexadecimal lengths of MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512.
 _DIGEST_LENGTHS = {32, 40, 56, 64, 96, 128}
@@ -115,8 +117,7 @@ def spans(text: str, encode, random: RandomStrings) -> list[tuple[str, int, int]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     rest = _blanked(text, found)
     for m in re.finditer(r"[A-Za-z0-9+/_=-]{%d,}" % random.min_chars, rest):
-        if _is_random(m[0], encode, random):
-            found.append(("random", *m.span()))
+        found += [("random", m.start() + a, m.start() + b) for a, b in _random_parts(m[0], encode, random)]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
@@ -132,6 +133,38 @@ def _blanked(text: str, found: list[tuple[str, int, int]]) -> str:
     return "".join(chars)
 
 
+def _random_parts(string: str, encode, random: RandomStrings) -> Iterator[tuple[int, int]]:
+    """(start, end) of the whole string if it is random, or else of every random stretch between separators.
+
+    A stretch grows while its parts have more tokens than ``chars_per_token`` allows, and
+    ends where that excess is largest.  So the words of a path hide no key in it, and a key
+    that has separators itself stays in one piece.
+    """
+    if _is_random(string, encode, random):
+        yield 0, len(string)
+        return
+    parts = [m.span() for m in _PART.finditer(string)]
+    excess = [_excess(string[a:b], encode, random) for a, b in parts]
+    first = 0
+    while first < len(parts):
+        total, most, last = 0.0, 0.0, first
+        for i in range(first, len(parts)):
+            total += excess[i]
+            if total <= 0:
+                break
+            if total > most:
+                most, last = total, i
+        start, end = parts[first][0], parts[last][1]
+        if most > 0 and end - start >= random.min_chars and _is_random(string[start:end], encode, random):
+            yield start, end
+        first = last + 1
+
+
+def _excess(part: str, encode, random: RandomStrings) -> float:
+    """How many characters a part lacks for its tokens; digests and UUIDs lack none."""
+    return (0 if _is_digest(part) else random.chars_per_token * _tokens(part, encode)) - len(part)
+
+
 def _is_random(string: str, encode, random: RandomStrings) -> bool:
     if _is_digest(string) or _is_identifier(string, encode, random):
         return False
