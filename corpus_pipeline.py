@@ -29,9 +29,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of every group of near-duplicate documents keep the one with the smallest id."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Of every group of near-duplicate documents keep the one with the smallest id.
+
+    Every row is a document, also where it has no id or shares one with other rows.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        rows = docs.withColumn("_row", F.col("doc_id"))
+    else:
+        # Numbers in the order of the ids.  The first number splits rows with one id, or none, over many tasks.
+        order = [F.asc_nulls_last("doc_id"), F.asc("_row")]
+        numbered = docs.withColumn("_row", F.monotonically_increasing_id()).orderBy(*order)
+        rows = materialize(numbered.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    copies = found.where("not kept").select(F.col("doc_id").alias("_row"))
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def mask_all_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -94,6 +94,15 @@ def test_pipeline_keeps_clean_documents_and_one_of_each_group(spark, data_root,
     assert kept[7]["n_chars"] == len(kept[7]["text"])
 
 
+def test_one_row_of_each_group_stays_though_ids_repeat_or_lack(spark, scratch):
+    texts = {name: passage(seed, 200) for seed, name in enumerate("abcd")}
+    rows = [(None, "a"), (7, "a"), (7, "a"), (5, "b"), (5, "c"), (9, "b"), (None, "d"), (None, "d"), (2, "a")]
+    docs = spark.createDataFrame([(i, texts[name], name) for i, name in rows], "doc_id long, text string, name string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, materialize(docs.repartition(3), "stage"), scratch)
+    assert kept.columns == docs.columns
+    assert sorted((r["name"], r["doc_id"]) for r in kept.collect()) == [("a", 2), ("b", 5), ("c", 5), ("d", None)]
+
+
 @pytest.mark.parametrize("folder", ["odd", "empty"])
 def test_pipeline_on_odd_rows_and_on_none(spark, data_root, scratch, folder):
     docs = spark.read.parquet(os.path.join(data_root, "odd", "documents.parquet"))
