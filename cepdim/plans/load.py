@@ -35,7 +35,7 @@ from cepdim.plans.discover import code_owner, pending_codes
 from cepdim.plans.resolve import RESOLVED_COLUMNS, resolve_codes
 from cepdim.schemas import ADDRESS_COLUMNS, STATUSES
 from cepdim.session import new_work_dir
-from cepdim.sources.messages import explode_code_lists
+from cepdim.sources.messages import explode_code_lists, quarantine_reason, route_requests
 from cepdim.sources.targets import Target
 
 log = logging.getLogger(__name__)
@@ -64,6 +64,12 @@ def stage(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def stage_unusable(messages: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write ``msg_id, reason, body`` of the messages that no loader can use to ``path``."""
+    held = quarantine_reason(route_requests(messages)).where(F.col("reason").isNotNull())
+    return stage(held.select("msg_id", "reason", "body"), path, mode)
+
+
 def run_summary(outcomes: DataFrame, started: float, ended: float) -> DataFrame:
     """One row: code count, count per status, elapsed seconds and minutes, mean seconds per code."""
     elapsed = float(ended - started)
@@ -238,8 +244,11 @@ def load_code_lists(
 
     Listed codes are not checked against the targets first, so known and
     rejected codes are resolved again and a code can end up in both tables.
+    Messages that cannot be used are written to ``quarantined_messages`` in the work
+    folder, with the reason.
     """
     started = time.time()
     work_dir = work_dir or new_work_dir(spark, "load-code-lists")
+    stage_unusable(log_df, f"{work_dir}/quarantined_messages")
     outcomes = resolve_codes(listed_codes(log_df), responses, geocodes, run_ts)
     return load_outcomes(spark, outcomes, addresses, rejects, run_ts, work_dir, started)

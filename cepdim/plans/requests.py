@@ -12,11 +12,11 @@ from cepdim.frames import first_by
 from cepdim.operators.batches import BATCH_SIZE, assign_batches
 from cepdim.operators.discovery import exclude_seen
 from cepdim.operators.filters import drop_null_code, kept_codes, kept_or_null
-from cepdim.plans.load import LoadResult, listed_codes, load_outcomes, stage
+from cepdim.plans.load import LoadResult, listed_codes, load_outcomes, stage, stage_unusable
 from cepdim.plans.resolve import resolve_codes
 from cepdim.session import broadcast_if_small, materialize, new_work_dir
 from cepdim.sources.codes import code_choice
-from cepdim.sources.messages import JSON_CONTENT_TYPE, code_lists, quarantine_reason, route_requests
+from cepdim.sources.messages import JSON_CONTENT_TYPE, code_lists, route_requests
 from cepdim.sources.targets import Target, read_seen_keys
 
 # Columns of the source rows that a table request may name.
@@ -110,8 +110,7 @@ def handle_requests(
     """
     started = time.time()
     work_dir = work_dir or new_work_dir(spark, "handle-requests")
-    held = quarantine_reason(route_requests(log)).where(F.col("reason").isNotNull())
-    stage(held.select("msg_id", "reason", "body"), f"{work_dir}/quarantined_messages")
+    stage_unusable(log, f"{work_dir}/quarantined_messages")
     stage(unknown_columns(log), f"{work_dir}/unknown_columns")
     requests = materialize(table_requests(log), "table-requests")
     asked = requested_codes(requests, source, addresses.read(spark), rejects.read(spark)).join(requests, "request_id")

@@ -14,7 +14,7 @@ from cepdim.streaming import exact_glob
 
 from cepdim.frames import first_by
 from cepdim.operators.merge import new_addresses, new_rejects
-from cepdim.plans.load import listed_codes, stage
+from cepdim.plans.load import listed_codes, stage, stage_unusable
 from cepdim.plans.resolve import RESOLVED_COLUMNS, resolve_codes
 from cepdim.session import read_if_exists
 from cepdim.sources.messages import first_messages
@@ -32,6 +32,7 @@ class CodeListLoader:
     folders named after its batch id and is overwritten when Spark replays the
     batch, and the appends check the targets' current keys, so a replay
     appends nothing twice.  The handled message ids are recorded last.
+    Messages that cannot be used are written to ``quarantined_messages``, with the reason.
     """
 
     def __init__(self, responses: DataFrame, geocodes: DataFrame, addresses: Target, rejects: Target,
@@ -51,6 +52,7 @@ class CodeListLoader:
             earlier = handled.where(F.col("batch") < batch_id).select("msg_id")
             messages = messages.join(earlier, "msg_id", "left_anti")
         messages = stage(messages, f"{self.work_dir}/messages/batch={batch_id}", mode="overwrite")
+        stage_unusable(messages, f"{self.work_dir}/quarantined_messages/batch={batch_id}", mode="overwrite")
         codes = listed_codes(messages, keep_order=True)
         outcomes = resolve_codes(codes.select("zipcode", "table_origin"), self.responses, self.geocodes, self.run_ts)
         outcomes = outcomes.select(*RESOLVED_COLUMNS).join(
