@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cepdim.frames import first_by
 from cepdim.operators.audit import dedupe_address_dim
 from cepdim.operators.filters import kept_or_null
+from cepdim.operators.hot_keys import look_up
 from cepdim.session import broadcast_if_small
 from cepdim.sources.codes import code_choice
 
@@ -23,8 +24,9 @@ def enrich_source_rows(
 
     The catalog names the code column of each origin; others are read from ``default_column``.
     ``code_status`` is ``no_code``, ``known``, ``rejected`` or ``pending``.  Both targets are
-    reduced to one row for each key first, so no source row is multiplied.  Rows without a code
-    never match and are spread by their id; adaptive execution splits the partition of a hot code.
+    reduced to one row for each key first, so no source row is multiplied.  The
+    addresses of codes that hold many source rows are broadcast, so these rows are not gathered
+    in one task.
     """
     chosen = first_by(catalog.select("table_origin", "source_rank", "code_column"), ["table_origin"], [F.col("source_rank")])
     columns = sorted({default_column, *(r["code_column"] for r in chosen.select("code_column").distinct().collect())})
@@ -41,11 +43,7 @@ def enrich_source_rows(
         rejects.select("zipcode").where(F.col("zipcode").isNotNull()).distinct().join(known, "zipcode", "left_anti")
     )
     seen = known.unionByName(rejected.withColumn("status", F.lit("rejected")), allowMissingColumns=True)
-    keyed = rows.withColumn("_has_code", F.col("zipcode").isNotNull()).withColumn(
-        "_key", F.coalesce("zipcode", F.col("row_id").cast("string"))
-    )
-    keys = seen.withColumn("_has_code", F.lit(True)).withColumnRenamed("zipcode", "_key")
     status = F.when(F.col("zipcode").isNull(), "no_code").otherwise(F.coalesce("status", F.lit("pending")))
-    return keyed.join(keys, ["_has_code", "_key"], "left").select(
+    return look_up(rows, seen, "zipcode").select(
         "row_id", "table_origin", "zipcode", status.alias("code_status"), *ADDRESS_FIELDS
     )
