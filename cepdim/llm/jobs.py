@@ -7,6 +7,7 @@ files as ``tokenizers``; by default the environment variable TOKENIZER_DIR names
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +24,9 @@ from cepdim.llm.repetition import score_repetition
 from cepdim.llm.sampling import held_out
 from cepdim.llm.secret_scan import find_secrets
 from cepdim.llm.sharding import split_into_leaves
+from cepdim.llm.vector_codes import compress_vectors
 from cepdim.llm.web_archive import index_archives, merge_histories, write_archives
+from cepdim.operators.hot_keys import look_up
 from cepdim.session import materialize, new_work_dir
 
 # Page n counts as captured n seconds after this time (2024-01-01), as pages carry no time.
@@ -160,3 +163,23 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
         "captured_at",
         "position",
     )
+
+
+def compress_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """An eight-part code for every embedding, with its error and that of all vectors of its label.
+
+    ``codebooks_sha256`` is the digest of all components of the codebooks in order.
+    """
+    codes, books = compress_vectors(_table(spark, folder, "embeddings"))
+    # Vectors without a label belong together, apart from every label.
+    label = F.coalesce(F.concat(F.lit("="), F.col("label").cast("string")), F.lit("none"))
+    coded = materialize(codes.select("vec_id", "codes", "error", label.alias("label_key")), "vector-codes")
+    sums = coded.groupBy("label_key").agg(F.sum("error").alias("label_error"))
+    components = ",".join(str(number) for book in books for number in book.ravel().tolist())
+    return look_up(coded, sums, "label_key").select(
+        "vec_id",
+        F.lower(F.hex("codes")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
