@@ -19,6 +19,7 @@ from cepdim.llm.language_id import fit_languages, label_languages
 from cepdim.llm.minhash_dedup import near_duplicates
 from cepdim.llm.numbering import number_within
 from cepdim.llm.packing import pack_documents
+from cepdim.llm.page_text import extract_text
 from cepdim.llm.quality_classifier import fit_quality, score_quality
 from cepdim.llm.repetition import score_repetition
 from cepdim.llm.sampling import held_out
@@ -165,6 +166,11 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    return extract_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def compress_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """An eight-part code for every embedding, with its error and that of all vectors of its label.
 
