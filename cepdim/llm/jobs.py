@@ -20,6 +20,7 @@ from cepdim.llm.minhash_dedup import near_duplicates
 from cepdim.llm.numbering import number_within
 from cepdim.llm.packing import pack_documents
 from cepdim.llm.page_text import extract_text
+from cepdim.llm.prefix_trie import prefix_trie
 from cepdim.llm.quality_classifier import fit_quality, score_quality
 from cepdim.llm.repetition import score_repetition
 from cepdim.llm.sampling import held_out
@@ -166,6 +167,13 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def share_conversation_prefixes(spark: SparkSession, folder: str, group: int = 20, max_head: int = 3) -> DataFrame:
+    """The trie of conversations that begin with up to ``max_head`` turns of the first one of their group."""
+    head = F.crc32(F.col("conv_id").cast("string").cast("binary")) % (max_head + 1)
+    base = F.col("conv_id") - F.col("conv_id") % group
+    return prefix_trie(_table(spark, folder, "conversations"), base, head, max_head)
+
+
 def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page and its length in characters."""
     return extract_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
