@@ -11,12 +11,15 @@ from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
+import regex as re
 import tiktoken
 
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 
+_LONG_SPACE = re.compile(r"\p{White_Space}{10000,}+")
+
 
 @lru_cache(maxsize=2)
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -27,8 +30,23 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 @lru_cache(maxsize=2)
 def ranked_encoding(path: str) -> Callable[[str], bytes]:
-    """A function that encodes a text to little-endian unsigned 32-bit ids, without special tokens."""
-    encoding = tiktoken.Encoding(
-        "ranked", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(path), special_tokens={}
-    )
-    return lambda text: array("I", encoding.encode_ordinary(text)).tobytes()
+    """A function that encodes a text to little-endian unsigned 32-bit ids, without special tokens.
+
+    Very long white space is encoded by itself, as the library's pattern search would exhaust the stack on it.
+    """
+    ranks = read_ranks(path)
+    encoding = tiktoken.Encoding("ranked", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    whole = tiktoken.Encoding("whole", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> bytes:
+        ids, start = array("I"), 0
+        for run in _LONG_SPACE.finditer(text):
+            # The last character belongs to what follows, if anything does.
+            end = run.end() - (run.end() < len(text))
+            ids.extend(encoding.encode_ordinary(text[start : run.start()]))
+            ids.extend(whole.encode_ordinary(text[run.start() : end]))
+            start = end
+        ids.extend(encoding.encode_ordinary(text[start:]))
+        return ids.tobytes()
+
+    return encode
