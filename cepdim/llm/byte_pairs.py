@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import duckdb
 import numpy as np
@@ -23,8 +24,9 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from cepdim.llm.vocabulary import SPLIT_PATTERN, read_ranks
 from cepdim.llm.words import text_blocks
 
-# Words a worker remembers before it starts afresh; it bounds memory, not what is encoded.
-REMEMBERED = 500_000
+# Characters of words that a worker remembers before it starts afresh, words of a text that are looked up
+# at once, and characters merged by one query.  They bound memory, not what is encoded.
+REMEMBERED, LOOKED_UP, MERGED = 5_000_000, 200_000, 1_000_000
 
 # Tokens are written as the characters after the first 65,536, so that one word is one string.
 _MERGE = """
@@ -113,6 +115,18 @@ def _tokenizer(ranks_file: str) -> Tokenizer:
     return Tokenizer(read_ranks(ranks_file))
 
 
+def _parts(words: list[str]) -> Iterator[list[str]]:
+    """The words in groups of about ``MERGED`` characters."""
+    part, size = [], 0
+    for word in words:
+        part.append(word)
+        size += len(word)
+        if size >= MERGED:
+            yield part
+            part, size = [], 0
+    yield part
+
+
 class Tokenizer:
     """Encodes and decodes with the tables of one vocabulary in an in-memory database."""
 
@@ -121,6 +135,7 @@ class Tokenizer:
         self._byte = {b: 65536 + ranks[bytes([b])] for b in range(256)}
         self._split = regex.compile(SPLIT_PATTERN)
         self._words: dict[str, bytes] = {}
+        self._remembered = 0
         self._stored: set[str] = set()
         self._db = duckdb.connect(config={"threads": 1, "memory_limit": "500MB", "temp_directory": ""})
 
@@ -156,13 +171,31 @@ class Tokenizer:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if "merges" not in self._stored:
             self._store_merges()
-        if len(self._words) > REMEMBERED:
-            self._words.clear()
-        split = [self._split.findall(text) for text in texts]
-        new = set().union(*split).difference(self._words)
-        self._words.update(self._merge(sorted(new)))
-        ids = self._words.__getitem__
-        return [b"".join(map(ids, words)) for words in split]
+        ids = [[] for _ in texts]
+        for some in self._slices(texts):
+            if self._remembered > REMEMBERED:
+                self._words.clear()
+                self._remembered = 0
+            new = sorted(set().union(*(words for _, words in some)).difference(self._words))
+            self._remembered += sum(map(len, new))
+            for part in _parts(new):
+                self._words.update(self._merge(part))
+            for text, words in some:
+                ids[text].append(b"".join(map(self._words.__getitem__, words)))
+        return [b"".join(parts) for parts in ids]
+
+    def _slices(self, texts: list[str]) -> Iterator[list[tuple[int, list[str]]]]:
+        """The words of all texts with the number of their text, about ``LOOKED_UP`` of them at a time."""
+        some, size = [], 0
+        for i, text in enumerate(texts):
+            found = (match[0] for match in self._split.finditer(text))
+            while words := list(islice(found, LOOKED_UP)):
+                some.append((i, words))
+                size += len(words)
+                if size >= LOOKED_UP:
+                    yield some
+                    some, size = [], 0
+        yield some
 
     def _merge(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
         spelled = [word.encode() for word in words]
