@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cepdim.functions import address as address_fns
 from cepdim.functions.stamps import ingestion_stamps
-from cepdim.operators import audit, batches, discovery, filters, lookups, merge
+from cepdim.operators import audit, batches, discovery, filters, lookups, merge, seen_codes
 from cepdim.plans import discover, enrich, load, recover, requests, resolve
 from cepdim.schemas import REQUEST_LOG
 from cepdim.session import new_work_dir
@@ -38,6 +38,8 @@ RUN_TS = "2027-01-01T03:00:00Z"
 # Codes per scheduled run and per code-list message.
 ROUND_SIZE = 2000
 BATCH_SIZE = 100
+# Eight digits make at most this many batches of BATCH_SIZE codes.
+MOST_BATCHES = 10**6
 
 
 def _targets(spark: SparkSession, t: TableSet, name: str) -> tuple[Target, Target, str]:
@@ -111,15 +113,15 @@ def read_seen_keys(spark: SparkSession, root: str) -> DataFrame:
 def exclude_known(spark: SparkSession, root: str) -> DataFrame:
     """Distinct kept codes that are not address keys."""
     t = TableSet(spark, root)
-    codes = filters.kept_or_null(source_codes.read_codes(t.source_rows, "postal_code")).select("zipcode").distinct()
-    return discovery.exclude_known(filters.drop_null_code(codes), t.address_dim)
+    codes = filters.kept_or_null(source_codes.read_codes(t.source_rows, "postal_code")).select("zipcode")
+    return filters.drop_null_code(seen_codes.drop_seen(codes, t.address_dim).distinct())
 
 
 def exclude_rejected(spark: SparkSession, root: str) -> DataFrame:
     """Distinct kept codes that are not reject keys."""
     t = TableSet(spark, root)
-    codes = filters.kept_or_null(source_codes.read_codes(t.source_rows, "postal_code")).select("zipcode").distinct()
-    return discovery.exclude_rejected(filters.drop_null_code(codes), t.code_rejects)
+    codes = filters.kept_or_null(source_codes.read_codes(t.source_rows, "postal_code")).select("zipcode")
+    return filters.drop_null_code(seen_codes.drop_seen(codes, t.code_rejects).distinct())
 
 
 def pending_codes(spark: SparkSession, root: str, column: str = "postal_code") -> DataFrame:
@@ -220,9 +222,9 @@ def dispatch_table_request(
 ) -> DataFrame:
     """Handle one table request: pending codes of the named table as code-list messages.
 
-    The four request fields are validated, the messages are written as JSON
-    lines to ``out_dir`` (a fresh folder by default) for the loader, and the
-    batches are returned as read back from there.
+    The four request fields are validated, and the messages are written to ``out_dir`` (a fresh folder by
+    default) as a request log, which the loaders and the stream can read.  Their ids start with the
+    time of the call in milliseconds.  Returns the batches.
     """
     fields = {"campo_cep": campo_cep, "projeto": projeto, "dataset": dataset, "nome_tabela": nome_tabela}
     for name, value in fields.items():
@@ -235,9 +237,19 @@ def dispatch_table_request(
     rows = t.source_rows.where(F.col("table_origin") == origin)
     pending = discover.pending_codes(rows, t.address_dim, t.code_rejects, campo_cep)
     packed = batches.pack_batches(batches.assign_batches(pending.withColumn("table_origin", F.lit(origin)), size))
-    out_dir = out_dir or new_work_dir(spark, "dispatch") + "/messages"
-    packed.write.mode("errorifexists").json(out_dir)
-    return spark.read.schema(packed.schema).json(out_dir)
+    work = new_work_dir(spark, "dispatch")
+    packed = load.stage(packed, f"{work}/batches")
+    sent_ms = int(time.time() * 1000)
+    sent_at = F.timestamp_millis(F.lit(sent_ms))
+    sent = packed.select(
+        (F.lit(sent_ms) * MOST_BATCHES + F.col("batch_id")).alias("msg_id"),
+        sent_at.alias("sent_at"),
+        sent_at.alias("received_at"),
+        F.lit(messages.JSON_CONTENT_TYPE).alias("content_type"),
+        F.col("message").alias("body"),
+    )
+    load.stage(sent, out_dir or f"{work}/messages")
+    return packed
 
 
 # ---------------------------------------------------------------- lookups
@@ -330,11 +342,8 @@ def lookup_addresses(spark: SparkSession, root: str) -> DataFrame:
 def lookup_geocodes(spark: SparkSession, root: str) -> DataFrame:
     """Each pending directory hit with its search text and at most one geocoder result."""
     t = TableSet(spark, root)
-    codes = _pending(t).select(F.col("zipcode").alias("request_code"))
-    hits = lookups.parsed_responses(codes.join(lookups.best_responses(t.lookup_responses), "request_code")).where(
-        F.col("geo_query").isNotNull()
-    )
-    geo = lookups.best_geocodes(t.geo_results)
+    hits = resolve.pending_hits(_pending(t), t.lookup_responses)
+    geo = lookups.best_geocodes(lookups.geocodes_of(hits, t.geo_results))
     return hits.select(F.col("request_code").alias("zipcode"), "geo_query").join(
         geo.select("geo_query", "geo_lat", "geo_lon", "geo_failed"), "geo_query", "left"
     ).select("zipcode", "geo_query", "geo_lat", "geo_lon", "geo_failed")
@@ -541,8 +550,13 @@ def quarantine_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def explode_code_lists(spark: SparkSession, root: str) -> DataFrame:
-    """One row per element of every usable code list, with its origin."""
-    exploded = messages.explode_code_lists(TableSet(spark, root).request_log)
+    """One row per element of every usable code list, with its origin.
+
+    Messages that cannot be used are written to ``quarantined_messages``, with the reason.
+    """
+    log_rows = TableSet(spark, root).request_log
+    load.stage_unusable(log_rows, new_work_dir(spark, "explode-code-lists") + "/quarantined_messages")
+    exploded = messages.explode_code_lists(log_rows)
     return exploded.select("msg_id", "pos", "raw_code", "table_origin")
 
 
@@ -618,6 +632,6 @@ def refresh_stream(spark: SparkSession, root: str, run_ts: datetime | str = RUN_
     t = TableSet(spark, root)
     addresses, rejects, work = _targets(spark, t, "refresh-stream")
     loader = CodeListLoader(t.lookup_responses, t.geo_results, addresses, rejects, work, run_ts)
-    query = start(spark, t.path("request_log"), t.request_log.schema, loader, f"{work}/checkpoint")
+    query = start(spark, t.path("request_log"), REQUEST_LOG, loader, f"{work}/checkpoint")
     query.awaitTermination()
     return loader.result(spark)

@@ -208,6 +208,11 @@ def lookup_addresses(codes: DataFrame, responses: DataFrame) -> DataFrame:
     return codes.join(best, "zipcode", "left")
 
 
+def geocodes_of(hits: DataFrame, geocodes: DataFrame) -> DataFrame:
+    """The geocoder results for the texts in ``geo_query`` of ``hits``, so that others are not sorted and shuffled."""
+    return geocodes.join(hits.select("geo_query"), "geo_query", "left_semi")
+
+
 def responses_to(codes: DataFrame, column: str, responses: DataFrame) -> DataFrame:
     """The responses to the codes in ``column``, so that others are not sorted and shuffled."""
     return responses.join(codes.select(F.col(column).alias("request_code")), "request_code", "left_semi")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cepdim.functions.codes import ascii_digit_count, code_text, is_kept_code, normalize_code
 from cepdim.operators.discovery import exclude_seen, first_codes
 from cepdim.operators.filters import drop_null_code, kept_codes, kept_or_null
-from cepdim.session import broadcast_if_small
+from cepdim.operators.seen_codes import drop_seen
 from cepdim.sources.codes import read_codes, read_source_codes
 from cepdim.sources.targets import read_seen_keys
 
@@ -24,15 +24,15 @@ def pending_codes(
     """Distinct normalised codes of ``column`` that neither target holds.
 
     Every row counts; spellings of one code collapse into one row.  Stored keys
-    are compared exactly as stored.  ``limit`` keeps the smallest codes after
+    are compared exactly as stored, by a bitmap that removes known codes during the scan.  ``limit`` keeps the smallest codes after
     the exclusions; with ``limit_first`` it is applied before them instead, as
     the older discovery did (so seen codes can use up the whole limit).
     """
     if limit is not None and limit_first:
         codes = kept_codes(read_codes(source, column)).select("zipcode").distinct()
         return exclude_seen(first_codes(codes, limit), addresses, rejects)
-    codes = drop_null_code(kept_or_null(read_codes(source, column)).select("zipcode").distinct())
-    pending = exclude_seen(codes, addresses, rejects)
+    codes = drop_seen(kept_or_null(read_codes(source, column)).select("zipcode"), addresses, rejects)
+    pending = drop_null_code(codes.distinct())
     if limit is not None:
         pending = first_codes(pending, limit)
     return pending
@@ -42,18 +42,14 @@ def code_owner(source: DataFrame, catalog: DataFrame, addresses: DataFrame, reje
     """The pending set of a scheduled refresh over every active catalog source.
 
     One row per pending code with the source that owns it (the smallest
-    ``source_rank`` holding it) and ``n_sources``, the number of active sources
+    ``source_rank`` holding it, on ties the first by name) and ``n_sources``, the number of active sources
     holding it.  All sources are read in one scan of ``source``.
     """
-    pairs = kept_or_null(read_source_codes(source, catalog)).select("zipcode", "source_rank").distinct()
-    owners = pairs.groupBy("zipcode").agg(
-        F.min("source_rank").alias("source_rank"), F.count(F.lit(1)).alias("n_sources")
-    )
-    pending = exclude_seen(drop_null_code(owners), addresses, rejects)
-    active = catalog.where(F.col("active")).select("source_rank", "table_origin")
-    return pending.join(broadcast_if_small(active), "source_rank").select(
-        "zipcode", "table_origin", "source_rank", "n_sources"
+    rows = kept_or_null(read_source_codes(source, catalog)).select("zipcode", "source_rank", "table_origin")
+    owners = drop_seen(rows, addresses, rejects).distinct().groupBy("zipcode").agg(
+        F.min(F.struct("source_rank", "table_origin")).alias("owner"), F.count(F.lit(1)).alias("n_sources")
     )
+    return drop_null_code(owners).select("zipcode", "owner.table_origin", "owner.source_rank", "n_sources")
 
 
 def pending_by_source(source: DataFrame, catalog: DataFrame, addresses: DataFrame, rejects: DataFrame) -> DataFrame:
@@ -63,10 +59,9 @@ def pending_by_source(source: DataFrame, catalog: DataFrame, addresses: DataFram
     of its rows giving the code.
     """
     kept = kept_or_null(read_source_codes(source, catalog))
-    per_source = kept.groupBy("table_origin", "source_rank", "zipcode").agg(F.count(F.lit(1)).alias("rows"))
-    return exclude_seen(drop_null_code(per_source), addresses, rejects).select(
-        "table_origin", "zipcode", "source_rank", "rows"
-    )
+    pending = drop_seen(kept.select("table_origin", "source_rank", "zipcode"), addresses, rejects)
+    per_source = pending.groupBy("table_origin", "source_rank", "zipcode").agg(F.count(F.lit(1)).alias("rows"))
+    return drop_null_code(per_source).select("table_origin", "zipcode", "source_rank", "rows")
 
 
 def pending_codes_by_first_day(
@@ -77,8 +72,9 @@ def pending_codes_by_first_day(
     Every row giving a code counts, in any spelling and however late it arrived.
     """
     rows = kept_or_null(read_source_codes(source, catalog, keep=["updated_at"]))
-    first = rows.groupBy("table_origin", "source_rank", "zipcode").agg(F.min("updated_at").alias("first_seen"))
-    pending = exclude_seen(drop_null_code(first), addresses, rejects)
+    unseen = drop_seen(rows.select("table_origin", "source_rank", "zipcode", "updated_at"), addresses, rejects)
+    first = unseen.groupBy("table_origin", "source_rank", "zipcode").agg(F.min("updated_at").alias("first_seen"))
+    pending = drop_null_code(first)
     day = F.date_from_unix_date(F.floor(F.unix_seconds("first_seen") / 86_400).cast("int"))
     return pending.groupBy("table_origin", day.alias("first_day")).agg(F.count(F.lit(1)).alias("codes"))
 

@@ -35,7 +35,7 @@ from cepdim.plans.discover import code_owner, pending_codes
 from cepdim.plans.resolve import RESOLVED_COLUMNS, resolve_codes
 from cepdim.schemas import ADDRESS_COLUMNS, STATUSES
 from cepdim.session import new_work_dir
-from cepdim.sources.messages import explode_code_lists, quarantine_reason, route_requests
+from cepdim.sources.messages import explode_code_lists, route_requests, unloaded_reason
 from cepdim.sources.targets import Target
 
 log = logging.getLogger(__name__)
@@ -66,7 +66,7 @@ def stage(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
 
 def stage_unusable(messages: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``msg_id, reason, body`` of the messages that no loader can use to ``path``."""
-    held = quarantine_reason(route_requests(messages)).where(F.col("reason").isNotNull())
+    held = unloaded_reason(route_requests(messages)).where(F.col("reason").isNotNull())
     return stage(held.select("msg_id", "reason", "body"), path, mode)
 
 

@@ -16,6 +16,7 @@ from cepdim.operators.lookups import (
     best_responses,
     choose_coordinates,
     final_status,
+    geocodes_of,
     parsed_responses,
     responses_to,
 )
@@ -42,8 +43,7 @@ def resolve_lookups(codes: DataFrame, responses: DataFrame, geocodes: DataFrame)
         "directory_status", F.when(F.col("has_response"), F.col("directory_status")).otherwise(F.lit("retry"))
     )
     parsed = materialize(parsed, "parsed-responses")
-    asked = geocodes.join(parsed.select("geo_query"), "geo_query", "left_semi")
-    with_geo = attach_geocodes(parsed, best_geocodes(asked))
+    with_geo = attach_geocodes(parsed, best_geocodes(geocodes_of(parsed, geocodes)))
     return with_geo.withColumn("status", final_status(F.col("directory_status"), F.col("geo_failed")))
 
 
@@ -83,14 +83,21 @@ def resolve_codes(
     )
 
 
+def pending_hits(pending: DataFrame, responses: DataFrame) -> DataFrame:
+    """``request_code, geo_query`` of the pending codes whose best response is a hit, stored once."""
+    codes = materialize(pending.select(F.col("zipcode").alias("request_code")), "pending-codes")
+    parsed = parsed_responses(best_responses(responses_to(codes, "request_code", responses)))
+    return materialize(parsed.where(F.col("geo_query").isNotNull()).select("request_code", "geo_query"), "pending-hits")
+
+
 def directory_requests(pending: DataFrame, responses: DataFrame) -> DataFrame:
     """Pending codes whose directory answer is unusable, with ``reason``.
 
     ``no_response`` (never asked), ``http_error`` (best response not 200) or
     ``bad_body`` (200 but not a JSON object).  ``pending`` has ``zipcode, table_origin``.
     """
-    codes = pending.select(F.col("zipcode").alias("request_code"), "table_origin")
-    best = best_responses(responses).withColumn("has_response", F.lit(True))
+    codes = materialize(pending.select(F.col("zipcode").alias("request_code"), "table_origin"), "pending-codes")
+    best = best_responses(responses_to(codes, "request_code", responses)).withColumn("has_response", F.lit(True))
     looked = parsed_responses(codes.join(best, "request_code", "left"))
     reason = (
         F.when(F.col("has_response").isNull(), F.lit("no_response"))
@@ -108,11 +115,9 @@ def geocode_requests(pending: DataFrame, responses: DataFrame, geocodes: DataFra
     ``no_row`` when no geocoder row has the exact text, ``failed`` when its best
     row is a failed call; ``codes`` counts the pending codes sharing the text.
     """
-    codes = pending.select(F.col("zipcode").alias("request_code"))
-    best = best_responses(responses)
-    hits = parsed_responses(codes.join(best, "request_code")).where(F.col("geo_query").isNotNull())
+    hits = pending_hits(pending, responses)
     per_text = hits.groupBy("geo_query").agg(F.count(F.lit(1)).alias("codes"))
-    geo = best_geocodes(geocodes).select("geo_query", "geo_failed", F.lit(True).alias("has_row"))
+    geo = best_geocodes(geocodes_of(hits, geocodes)).select("geo_query", "geo_failed", F.lit(True).alias("has_row"))
     joined = per_text.join(geo, "geo_query", "left")
     reason = F.when(F.col("has_row").isNull(), F.lit("no_row")).when(
         F.coalesce(F.col("geo_failed"), F.lit(False)), F.lit("failed")

@@ -6,6 +6,8 @@ import os
 import pytest
 
 from cepdim import jobs
+from cepdim.plans.load import listed_codes
+from cepdim.schemas import REQUEST_LOG
 
 
 def test_table_request_fields_are_validated(spark, data_root):
@@ -21,14 +23,16 @@ def test_table_request_fields_are_validated(spark, data_root):
 def test_dispatched_messages_are_written_for_the_loader(spark, data_root, scratch):
     root = os.path.join(data_root, "sf0.001")
     out = os.path.join(scratch, "messages")
-    batches = jobs.dispatch_table_request(spark, root, out_dir=out)
-    files = [f for f in os.listdir(out) if f.endswith(".json")]
-    lines = [json.loads(line) for f in files for line in open(os.path.join(out, f))]
-    assert len(lines) == batches.count() > 0
-    for line in lines:
-        message = json.loads(line["message"])
+    batches = {b["message"]: b for b in jobs.dispatch_table_request(spark, root, out_dir=out).collect()}
+    sent = spark.read.schema(REQUEST_LOG).parquet(out)
+    rows = sent.collect()
+    assert sorted(r["body"] for r in rows) == sorted(batches) and len({r["msg_id"] for r in rows}) == len(rows) > 0
+    for text, batch in batches.items():
+        message = json.loads(text)
         assert message["tabela_origem"] == "varejo-prd.cadastro.clientes"
-        assert message["ceps"] == line["codes"] and len(line["codes"]) <= 100
+        assert message["ceps"] == batch["codes"] and len(batch["codes"]) <= 100
+    listed = sorted(map(tuple, listed_codes(sent).collect()))
+    assert listed == sorted((code, "varejo-prd.cadastro.clientes") for b in batches.values() for code in b["codes"])
 
 
 def test_run_summary_counts_every_status(spark, data_root):

@@ -38,3 +38,16 @@ def test_normalisation_is_not_repeated_in_a_filter(spark, data_root):
     ):
         filters = [line for line in _plan(df).splitlines() if "Filter" in line]
         assert not any("regexp_replace" in line for line in filters)
+
+
+def test_answers_are_filtered_before_the_best_is_chosen(spark, data_root):
+    t = TableSet(spark, os.path.join(data_root, "sf0.001"))
+    pending = discover.code_owner(t.source_rows, t.source_catalog, t.address_dim, t.code_rejects)
+    for df, table in (
+        (resolve.directory_requests(pending, t.lookup_responses), "lookup_responses"),
+        (resolve.geocode_requests(pending, t.lookup_responses, t.geo_results), "geo_results"),
+    ):
+        lines = _plan(df).splitlines()
+        scan = next(i for i, line in enumerate(lines) if table in line)
+        above = [line for line in reversed(lines[:scan]) if "LeftSemi" in line or "Aggregate" in line]
+        assert "LeftSemi" in above[0]

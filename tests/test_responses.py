@@ -103,6 +103,18 @@ def test_parse_keeps_text_and_numbers(spark):
     assert not rows[2]["is_object"]
 
 
+def test_numbers_keep_their_own_text(spark):
+    body = (
+        '{"extra": {"latitude": 7.25}, "cep": "1.50", "latitude" : -23.50, "longitude": 1e-05, "bairro": 12, '
+        '"logradouro": "3.0E1", "complemento": 100.0, "cidade": {"nome": 1.20}, "estado": {"sigla": -0.10E2}}'
+    )
+    row = parse_address(spark.createDataFrame([(body,)], "body string")).first()
+    assert [row[name] for name in ("cep", "longitude", "bairro", "logradouro", "complemento", "city_name", "state_code")] == [
+        "1.50", "1e-05", "12", "3.0E1", "100.0", "1.20", "-0.10E2"]
+    # A field of the same name comes first, so the spelling is not found; the value is right.
+    assert row["latitude"] == "-23.5"
+
+
 def test_coordinates(spark):
     cases = [
         ("-23.5479099981", Decimal("-23.547909998")),

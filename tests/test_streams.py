@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from cepdim.plans import discover, load
-from cepdim.sources.messages import quarantine_reason, route_requests
+from cepdim.sources.messages import route_requests, unloaded_reason
 from cepdim.sources.tables import TableSet
 from cepdim.sources.targets import Target
 from cepdim.streaming.discover import pending_codes_stream
@@ -70,7 +70,7 @@ def test_refresh_stream_equals_batch_load_and_replay_appends_nothing(spark, data
     assert sorted(map(tuple, streamed.collect()), key=str) == sorted(
         map(tuple, batch.codes.select("zipcode", "table_origin", "status").collect()), key=str
     )
-    routed = quarantine_reason(route_requests(t.request_log)).where("reason is not null")
+    routed = unloaded_reason(route_requests(t.request_log)).where("reason is not null")
     unusable = sorted(map(tuple, routed.select("msg_id", "reason", "body").collect()), key=str)
     assert unusable
     for work in ("w", "bw"):
