@@ -631,7 +631,8 @@ def refresh_stream(spark: SparkSession, root: str, run_ts: datetime | str = RUN_
 
     t = TableSet(spark, root)
     addresses, rejects, work = _targets(spark, t, "refresh-stream")
-    loader = CodeListLoader(t.lookup_responses, t.geo_results, addresses, rejects, work, run_ts)
+    targets = addresses.partitioned(), rejects.partitioned()
+    loader = CodeListLoader(t.lookup_responses, t.geo_results, *targets, work, run_ts)
     query = start(spark, t.path("request_log"), REQUEST_LOG, loader, f"{work}/checkpoint")
     query.awaitTermination()
     return loader.result(spark)

@@ -16,7 +16,7 @@ from cepdim.frames import first_by
 from cepdim.operators.merge import new_addresses, new_rejects
 from cepdim.plans.load import listed_codes, stage, stage_unusable
 from cepdim.plans.resolve import RESOLVED_COLUMNS, resolve_codes
-from cepdim.session import read_if_exists
+from cepdim.session import new_work_dir, read_if_exists
 from cepdim.sources.messages import first_messages
 from cepdim.sources.targets import Target
 
@@ -32,6 +32,8 @@ class CodeListLoader:
     folders named after its batch id and is overwritten when Spark replays the
     batch, and the appends check the targets' current keys, so a replay
     appends nothing twice.  The handled message ids are recorded last.
+    The keys of the targets' snapshots, which never change, are stored once by their first digits,
+    and each micro-batch only reads those that begin like its own codes.
     Messages that cannot be used are written to ``quarantined_messages``, with the reason.
     """
 
@@ -43,6 +45,15 @@ class CodeListLoader:
         self.rejects = rejects
         self.work_dir = work_dir
         self.run_ts = run_ts
+        self.snapshot_keys: dict[str, str] = {}
+
+    def keys_near(self, target: Target, codes: DataFrame) -> DataFrame:
+        """The keys of ``target`` that begin like one of ``codes``."""
+        if target.path not in self.snapshot_keys:
+            folder = new_work_dir(codes.sparkSession, "snapshot-keys")
+            target.store_snapshot_keys(codes.sparkSession, folder)
+            self.snapshot_keys[target.path] = folder
+        return target.keys_near(codes, self.snapshot_keys[target.path])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -59,13 +70,15 @@ class CodeListLoader:
             codes.select(F.col("zipcode").alias("request_code"), "received_at", "msg_id"), "request_code"
         )
         outcomes = stage(outcomes, f"{self.work_dir}/outcomes/batch={batch_id}", mode="overwrite")
+        found, missed = (outcomes.where(F.col("status") == status) for status in ("found", "not_found"))
+        asked = missed.select(F.col("request_code").alias("zipcode"))
         addr_rows = stage(
-            new_addresses(outcomes.where(F.col("status") == "found"), self.addresses.keys(spark)),
+            new_addresses(found, self.keys_near(self.addresses, found)),
             f"{self.work_dir}/new_addresses/batch={batch_id}",
             mode="overwrite",
         )
         reject_rows = stage(
-            new_rejects(outcomes.where(F.col("status") == "not_found"), self.rejects.keys(spark), self.run_ts),
+            new_rejects(missed, self.keys_near(self.rejects, asked), self.run_ts),
             f"{self.work_dir}/new_rejects/batch={batch_id}",
             mode="overwrite",
         )

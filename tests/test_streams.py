@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from cepdim.plans import discover, load
 from cepdim.sources.messages import route_requests, unloaded_reason
+from cepdim.plans.load import stage
+from cepdim.schemas import CODE_REJECTS
 from cepdim.sources.tables import TableSet
 from cepdim.sources.targets import Target
 from cepdim.streaming.discover import pending_codes_stream
@@ -57,8 +59,8 @@ def test_refresh_stream_equals_batch_load_and_replay_appends_nothing(spark, data
             if name.endswith(".parquet"):
                 os.link(os.path.join(piece, name), os.path.join(log_dir, f"{i}-{name}"))
 
-    addresses = Target.addresses(os.path.join(scratch, "a"), t.path("address_dim"))
-    rejects = Target.rejects(os.path.join(scratch, "r"), t.path("code_rejects"))
+    addresses = Target.addresses(os.path.join(scratch, "a"), t.path("address_dim")).partitioned()
+    rejects = Target.rejects(os.path.join(scratch, "r"), t.path("code_rejects")).partitioned()
     loader = CodeListLoader(t.lookup_responses, t.geo_results, addresses, rejects, os.path.join(scratch, "w"), RUN_TS)
     refresh_stream(spark, log_dir, t.request_log.schema, loader, os.path.join(scratch, "ck"), max_files_per_trigger=1).awaitTermination()
     streamed = loader.result(spark)
@@ -90,3 +92,20 @@ def test_refresh_stream_equals_batch_load_and_replay_appends_nothing(spark, data
     replay = CodeListLoader(t.lookup_responses, t.geo_results, addresses, rejects, os.path.join(scratch, "w2"), RUN_TS)
     refresh_stream(spark, log_dir, t.request_log.schema, replay, os.path.join(scratch, "ck2")).awaitTermination()
     assert (addresses.read(spark).count(), rejects.read(spark).count()) == sizes
+
+
+def test_a_load_reads_only_the_keys_near_its_codes(spark, scratch):
+    rows = [(f"{p:02d}00100{i}", "o", None, None) for p in range(10, 60) for i in range(3)] + [(None, "o", None, None)]
+    snapshot = os.path.join(scratch, "snapshot")
+    spark.createDataFrame(rows, CODE_REJECTS).write.parquet(snapshot)
+    target = Target.rejects(os.path.join(scratch, "appended"), snapshot).partitioned()
+    target.append(spark.createDataFrame([("10001009", "o", None, None), ("77001009", "o", None, None)], CODE_REJECTS))
+    assert target.read(spark).count() == len(rows) + 2
+    keys = os.path.join(scratch, "keys")
+    target.store_snapshot_keys(spark, keys)
+    codes = stage(spark.createDataFrame([("10999999",), ("31000000",), (None,)], "zipcode string"), os.path.join(scratch, "codes"))
+    near = target.keys_near(codes, keys)
+    assert sorted(r[0] for r in near.collect()) == ["10001000", "10001001", "10001002", "10001009", "31001000", "31001001", "31001002"]
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan parquet [zipcode" in line and "code_prefix" in line]
+    assert scans and all("dynamicpruningexpression(code_prefix" in line for line in scans)
