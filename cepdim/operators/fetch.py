@@ -7,8 +7,8 @@ Arrow batches, pacing its own calls.  The total call rate is therefore at most
 ``partitions / min_interval_s``.  A failed call becomes a row marked as failed,
 so the code stays pending instead of being rejected.
 
-Task retries repeat calls, so store the output (as the loaders do with every
-input) before joining it.
+A retried task repeats its calls.  ``fetch_with_journal`` bounds that: it asks for the keys in chunks
+and stores the answers of each one before it starts the next.
 """
 
 from __future__ import annotations
@@ -25,7 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cepdim.operators.numbering import number_in_order
 from cepdim.schemas import GEO_RESULTS, LOOKUP_RESPONSES
+from cepdim.session import materialize, read_if_exists
+
+# The HTTP status of a service that wants fewer calls.
+TOO_MANY_CALLS = 429
 
 # The task code below runs in Python workers, which may not have this package
 # installed; ship this module's functions and classes with each task instead.
@@ -42,6 +47,8 @@ def fetch_lookups(
     key_column: str = "key",
     min_interval_s: float = 0.0,
     on_error: Callable[[str, BaseException], dict[str, Any]] | None = None,
+    first_pause_s: float = 1.0,
+    tries: int = 5,
 ) -> DataFrame:
     """Call ``fetch(key)`` once per distinct non-null key of ``keys[key_column]``.
 
@@ -50,6 +57,10 @@ def fetch_lookups(
     ``on_error``; by default the row of a failed call, which keeps the code pending.  A
     client with a ``prefetch(keys)`` method is given each Arrow batch of keys first, so it
     can ask for them in one request.
+
+    When an answer has ``http_status`` 429, or an exception has it as ``code`` or ``status``, the service asks
+    for fewer calls.  The task then waits ``first_pause_s``, twice as long each further time, and
+    asks again, at most ``tries`` times in all; the last answer counts.
     """
     key_field = schema.fields[0].name
     other = [f.name for f in schema.fields[1:]]
@@ -63,14 +74,20 @@ def fetch_lookups(
                 prefetch(batch[key_column].tolist())
             out = []
             for key in batch[key_column]:
-                wait = last + min_interval_s - time.monotonic()
-                if wait > 0:
-                    time.sleep(wait)
-                last = time.monotonic()
-                try:
-                    values = fetch(key)
-                except Exception as exc:  # a failed call must not fail the job
-                    values = on_error(key, exc)
+                for pause in [*(first_pause_s * 2**i for i in range(tries - 1)), None]:
+                    wait = last + min_interval_s - time.monotonic()
+                    if wait > 0:
+                        time.sleep(wait)
+                    last = time.monotonic()
+                    try:
+                        values = fetch(key)
+                        too_many = values.get("http_status") == TOO_MANY_CALLS
+                    except Exception as exc:  # a failed call must not fail the job
+                        values = on_error(key, exc)
+                        too_many = TOO_MANY_CALLS in (getattr(exc, "code", None), getattr(exc, "status", None))
+                    if pause is None or not too_many:
+                        break
+                    time.sleep(pause)
                 row = {key_field: key}
                 row.update({name: values.get(name) for name in other})
                 out.append(row)
@@ -80,6 +97,37 @@ def fetch_lookups(
     return distinct.repartition(partitions).mapInPandas(call_all, schema)
 
 
+def fetch_with_journal(
+    keys: DataFrame,
+    fetch: Fetch,
+    schema: StructType,
+    partitions: int,
+    journal: str,
+    key_column: str = "key",
+    chunk: int = 1000,
+    **options: Any,
+) -> DataFrame:
+    """``fetch_lookups`` with answers that last: returns all rows of the folder ``journal``.
+
+    Every task calls for at most ``chunk`` keys before their answers are stored, so losing a
+    task, or the whole run, costs no more calls than that.  Called again with the same journal, it
+    asks only for keys without an answer there.  ``options`` are those of ``fetch_lookups``.
+    """
+    spark = keys.sparkSession
+    missing = keys.select(key_column).where(F.col(key_column).isNotNull()).distinct()
+    answered = read_if_exists(spark, journal)
+    if answered is not None:
+        missing = missing.join(answered.select(F.col(schema.names[0]).alias(key_column)), key_column, "left_anti")
+    numbered = number_in_order(missing, key_column, "number")
+    due = materialize(numbered.withColumn("chunk", F.floor((F.col("number") - 1) / (chunk * partitions))), "due-keys")
+    last = due.agg(F.max("chunk")).first()[0]
+    for i in range(0 if last is None else last + 1):
+        rows = fetch_lookups(due.where(F.col("chunk") == i), fetch, schema, partitions, key_column, **options)
+        rows.write.mode("append").parquet(journal)
+    stored = read_if_exists(spark, journal)
+    return spark.createDataFrame([], schema) if stored is None else spark.read.schema(schema).parquet(journal)
+
+
 def directory_failure(key: str, exc: BaseException) -> dict[str, Any]:
     """A failed directory call: null status and body, so the code gets status ``retry``."""
     return {"http_status": None, "body": None, "fetched_at": datetime.now(timezone.utc)}
@@ -99,5 +147,6 @@ __all__ = [
     "LOOKUP_RESPONSES",
     "directory_failure",
     "fetch_lookups",
+    "fetch_with_journal",
     "geocoder_failure",
 ]

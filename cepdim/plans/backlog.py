@@ -20,13 +20,14 @@ from collections.abc import Iterable, Iterator
 from datetime import datetime
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cepdim.frames import first_by
 from cepdim.functions.address import null_marker
 from cepdim.functions.stamps import ingestion_stamps
 from cepdim.operators.merge import new_rejects
+from cepdim.operators.numbering import number_in_order
 from cepdim.plans.discover import code_owner
 from cepdim.plans.load import stage
 from cepdim.plans.resolve import RESOLVED_COLUMNS, resolve_codes
@@ -36,27 +37,6 @@ from cepdim.sources.targets import Target
 
 log = logging.getLogger(__name__)
 
-# ``monotonically_increasing_id`` holds the task above these bits and the row in the task below.
-_ROW_BITS = 33
-
-
-def number_in_order(rows: DataFrame, column: str, name: str) -> DataFrame:
-    """``rows`` with ``name``: their place from 1 in the order of ``column``, which has no repeated value.
-
-    Every task numbers its own range of values, and the sizes of the ranges before it are added.
-    """
-    ranges = rows.repartitionByRange(column).sortWithinPartitions(column)
-    placed = materialize(ranges.withColumn("_id", F.monotonically_increasing_id()), "ordered-rows")
-    task = F.shiftright("_id", _ROW_BITS)
-    # One row for each task.
-    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    starts = placed.groupBy(task.alias("_task")).count().select(
-        "_task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start")
-    )
-    at = F.col("_id").bitwiseAND((1 << _ROW_BITS) - 1) + F.col("_start") + 1
-    return placed.withColumn("_task", task).join(F.broadcast(starts), "_task").select(*rows.columns, at.alias(name))
-
-
 def hidden_codes(resolved: DataFrame, n: int) -> DataFrame:
     """``request_code`` of the codes that are in the dimension before their turn in rounds of ``n`` codes.
 

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cepdim.operators.fetch import Fetch, fetch_lookups
+from cepdim.operators.fetch import Fetch, fetch_with_journal
 from cepdim.operators.lookups import best_responses, parsed_responses, responses_to
 from cepdim.plans.discover import code_owner
 from cepdim.plans.load import load_outcomes, stage
@@ -44,18 +44,14 @@ def refresh_with_calls(
     status, whether it or its search text was asked, and whether a row was stored.
     """
     pending = stage(code_owner(source, catalog, addresses.read(spark), rejects.read(spark)), f"{work_dir}/pending")
-    answers = stage(
-        fetch_lookups(
-            directory_requests(pending, responses), directory, LOOKUP_RESPONSES, partitions, "zipcode", min_interval_s
-        ),
-        f"{work_dir}/lookup_responses",
+    answers = fetch_with_journal(
+        directory_requests(pending, responses), directory, LOOKUP_RESPONSES, partitions,
+        f"{work_dir}/lookup_responses", "zipcode", min_interval_s=min_interval_s,
     )
     responses = _with_answers(responses, answers, "request_code")
-    places = stage(
-        fetch_lookups(
-            geocode_requests(pending, responses, geocodes), geocoder, GEO_RESULTS, partitions, "geo_query", min_interval_s
-        ),
-        f"{work_dir}/geo_results",
+    places = fetch_with_journal(
+        geocode_requests(pending, responses, geocodes), geocoder, GEO_RESULTS, partitions,
+        f"{work_dir}/geo_results", "geo_query", min_interval_s=min_interval_s,
     )
     geocodes = _with_answers(geocodes, places, "geo_query")
     loaded = load_outcomes(

@@ -1,6 +1,8 @@
 """Calling a lookup client once per distinct key across tasks."""
 
-from cepdim.operators.fetch import fetch_lookups
+import os
+
+from cepdim.operators.fetch import fetch_lookups, fetch_with_journal
 from cepdim.operators.lookups import classified_responses
 from cepdim.schemas import GEO_RESULTS, LOOKUP_RESPONSES
 
@@ -34,3 +36,57 @@ def test_failed_geocoder_call_keeps_the_code_pending(spark):
     texts = classified_responses(directory, spark.createDataFrame([], GEO_RESULTS)).select("geo_query")
     places = fetch_lookups(texts, outage, GEO_RESULTS, 1, "geo_query")
     assert [r["status"] for r in classified_responses(directory, places).collect()] == ["retry"]
+
+
+def counting_client(folder, stop_at=None, busy=0):
+    """A made-up directory that notes each call in a file, fails the task once at a key, and starts with 429 replies."""
+
+    def call(key):
+        import os
+        import uuid
+
+        earlier = len([name for name in os.listdir(folder) if name.startswith(key)])
+        open(os.path.join(folder, f"{key}-{uuid.uuid4()}"), "w").close()
+        if key == stop_at and not earlier:
+            raise SystemExit("made-up loss of the task")
+        return {"http_status": 429 if earlier < busy else 200, "body": "{}", "fetched_at": None}
+
+    return call
+
+
+def _calls(folder):
+    return sorted(name.split("-")[0] for name in os.listdir(folder))
+
+
+def test_a_stopped_run_repeats_at_most_one_chunk_of_calls(spark, scratch):
+    notes, journal = os.path.join(scratch, "calls"), os.path.join(scratch, "journal")
+    os.mkdir(notes)
+    codes = [f"010010{i:02d}" for i in range(60)]
+    keys = spark.createDataFrame([(c,) for c in [*codes, codes[0], None]], "key string")
+    try:
+        fetch_with_journal(keys, counting_client(notes, stop_at=codes[37]), LOOKUP_RESPONSES, 2, journal, chunk=5)
+        stopped = False
+    except Exception:
+        stopped = True
+    assert stopped and spark.read.parquet(journal).count() == 30
+    rows = fetch_with_journal(keys, counting_client(notes), LOOKUP_RESPONSES, 2, journal, chunk=5).collect()
+    assert sorted(r["request_code"] for r in rows) == codes
+    calls = _calls(notes)
+    assert set(calls) == set(codes) and len(calls) <= 60 + 2 * 5
+    assert fetch_with_journal(keys, counting_client(notes), LOOKUP_RESPONSES, 2, journal).count() == 60
+    assert len(_calls(notes)) == len(calls)
+
+
+def test_no_keys_give_an_empty_table(spark, scratch):
+    keys = spark.createDataFrame([], "key string")
+    assert fetch_with_journal(keys, Directory(), LOOKUP_RESPONSES, 2, os.path.join(scratch, "journal")).count() == 0
+
+
+def test_busy_service_is_asked_again_after_longer_pauses(spark, scratch):
+    keys = spark.createDataFrame([("01001000",)], "key string")
+    for busy, tries, status in ((2, 5, 200), (9, 3, 429)):
+        notes = os.path.join(scratch, f"calls{busy}")
+        os.mkdir(notes)
+        client = counting_client(notes, busy=busy)
+        rows = fetch_lookups(keys, client, LOOKUP_RESPONSES, 1, first_pause_s=0.01, tries=tries).collect()
+        assert [r["http_status"] for r in rows] == [status] and len(_calls(notes)) == 3
