@@ -387,16 +387,12 @@ def geocode_distance(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- run reports
 
 
-def _timed_outcomes(spark: SparkSession, root: str, run_ts: datetime | str) -> tuple[DataFrame, float, float]:
-    started = time.time()
-    staged = load.stage(_resolved(TableSet(spark, root), run_ts), new_work_dir(spark, "resolve") + "/outcomes")
-    return staged, started, time.time()
-
-
 def run_summary(spark: SparkSession, root: str, run_ts: datetime | str = RUN_TS) -> DataFrame:
     """Codes of one resolve run by status, with the measured elapsed and mean time per code."""
-    staged, started, ended = _timed_outcomes(spark, root, run_ts)
-    return load.run_summary(staged, started, ended)
+    started = time.time()
+    resolved = _resolved(TableSet(spark, root), run_ts)
+    _, counts = load.stage_counted(resolved, new_work_dir(spark, "resolve") + "/outcomes")
+    return load.timed_summary(counts, started, time.time())
 
 
 def outcome_counts(spark: SparkSession, root: str, run_ts: datetime | str = RUN_TS) -> DataFrame:

@@ -23,7 +23,7 @@ import time
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cepdim.frames import first_by
@@ -70,13 +70,27 @@ def stage_unusable(messages: DataFrame, path: str, mode: str = "errorifexists")
     return stage(held.select("msg_id", "reason", "body"), path, mode)
 
 
+def _status_counts() -> list[Column]:
+    return [F.count(F.lit(1)).alias("codes"), *[F.count(F.when(F.col("status") == s, 1)).alias(s) for s in STATUSES]]
+
+
+def stage_counted(outcomes: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """``outcomes`` written to ``path`` and read back, and one row with their counts, taken while they were written."""
+    seen = Observation("outcomes")
+    staged = stage(outcomes.observe(seen, *_status_counts()), path)
+    names = ["codes", *STATUSES]
+    counts = tuple(seen.get[name] for name in names)
+    return staged, outcomes.sparkSession.createDataFrame([counts], ", ".join(f"{name} long" for name in names))
+
+
 def run_summary(outcomes: DataFrame, started: float, ended: float) -> DataFrame:
     """One row: code count, count per status, elapsed seconds and minutes, mean seconds per code."""
+    return timed_summary(outcomes.agg(*_status_counts()), started, ended)
+
+
+def timed_summary(counts: DataFrame, started: float, ended: float) -> DataFrame:
+    """``run_summary`` from the counts that ``stage_counted`` returns."""
     elapsed = float(ended - started)
-    counts = outcomes.agg(
-        F.count(F.lit(1)).alias("codes"),
-        *[F.count(F.when(F.col("status") == s, 1)).alias(s) for s in STATUSES],
-    )
     return counts.select(
         "codes",
         *STATUSES,
@@ -132,7 +146,7 @@ def load_outcomes(
     Both appends are then projections of the staged outcomes.
     """
     started = time.time() if started is None else started
-    staged = stage(outcomes.select(*RESOLVED_COLUMNS), f"{work_dir}/outcomes")
+    staged, counts = stage_counted(outcomes.select(*RESOLVED_COLUMNS), f"{work_dir}/outcomes")
     to_address = new_addresses(staged.where(F.col("status") == "found"), addresses.keys(spark))
     to_reject = new_rejects(staged.where(F.col("status") == "not_found"), rejects.keys(spark), run_ts)
     decisions = stage(
@@ -152,7 +166,7 @@ def load_outcomes(
     codes = decided.select(
         F.col("request_code").alias("zipcode"), "table_origin", "status", F.col("target").isNotNull().alias("inserted")
     )
-    summary = run_summary(staged, started, time.time())
+    summary = timed_summary(counts, started, time.time())
     first = summary.first()
     log.info(
         "loaded %s codes in %.1f s (%s s per code): %s",

@@ -137,3 +137,12 @@ def test_run_summary_of_nothing_has_null_mean(spark):
     empty = spark.createDataFrame([], "status string")
     row = load.run_summary(empty, 0.0, 2.0).first()
     assert row["codes"] == 0 and row["mean_seconds_per_code"] is None and row["elapsed_minutes"] == 2.0 / 60
+
+
+def test_counts_are_taken_while_the_outcomes_are_written(spark, scratch):
+    rows = [("found",)] * 5 + [("retry",)] * 2 + [("malformed",), (None,)]
+    for name, held in (("some", rows), ("none", [])):
+        outcomes = spark.createDataFrame(held, "status string").repartition(3)
+        staged, counts = load.stage_counted(outcomes, os.path.join(scratch, name))
+        assert staged.count() == len(held)
+        assert load.timed_summary(counts, 0.0, 2.0).collect() == load.run_summary(staged, 0.0, 2.0).collect()
