@@ -26,7 +26,7 @@ from cepdim.llm.words import text_blocks
 
 # Characters of words that a worker remembers before it starts afresh, words of a text that are looked up
 # at once, and characters merged by one query.  They bound memory, not what is encoded.
-REMEMBERED, LOOKED_UP, MERGED = 5_000_000, 200_000, 1_000_000
+REMEMBERED, LOOKED_UP, MERGED = 5_000_000, 1_000_000, 1_000_000
 
 # Tokens are written as the characters after the first 65,536, so that one word is one string.
 _MERGE = """
@@ -188,8 +188,7 @@ class Tokenizer:
         """The words of all texts with the number of their text, about ``LOOKED_UP`` of them at a time."""
         some, size = [], 0
         for i, text in enumerate(texts):
-            found = (match[0] for match in self._split.finditer(text))
-            while words := list(islice(found, LOOKED_UP)):
+            for words in self._words_of(text):
                 some.append((i, words))
                 size += len(words)
                 if size >= LOOKED_UP:
@@ -197,6 +196,14 @@ class Tokenizer:
                     some, size = [], 0
         yield some
 
+    def _words_of(self, text: str) -> Iterator[list[str]]:
+        if len(text) <= LOOKED_UP:
+            yield self._split.findall(text)
+            return
+        found = (match[0] for match in self._split.finditer(text))
+        while words := list(islice(found, LOOKED_UP)):
+            yield words
+
     def _merge(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
         spelled = [word.encode() for word in words]
         # A word that is a token needs no merges.
