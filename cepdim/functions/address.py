@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cepdim.functions.json import exact_field, is_json_object, parse_json, present
+from cepdim.functions.json import exact_number, field, is_json_object, parse_json, present
 from cepdim.schemas import COORDINATE
 
 # Fields read from a directory response, as (output column, JSON path).
@@ -37,10 +37,12 @@ def parse_address(df: DataFrame, body: str = "body") -> DataFrame:
     is_obj = is_json_object(F.col(body), F.col("_parsed"))
     cols = [is_obj.alias("is_object")]
     for name, path in ADDRESS_FIELDS:
-        cols.append(F.when(is_obj, exact_field(F.col(body), F.col("_parsed"), path)).alias(name))
+        cols.append(F.when(is_obj, field(F.col("_parsed"), path)).alias(name))
     cols.append(F.coalesce(is_obj & present(F.col("_parsed"), "$.cidade"), F.lit(False)).alias("has_cidade"))
     cols.append(F.coalesce(is_obj & present(F.col("_parsed"), "$.estado"), F.lit(False)).alias("has_estado"))
-    return parsed.select("*", *cols).drop("_parsed")
+    # A step of its own, so that each value is taken from the parsed body once.
+    exact = {name: exact_number(F.col(body), F.col(name), path) for name, path in ADDRESS_FIELDS}
+    return parsed.select("*", *cols).drop("_parsed").withColumns(exact)
 
 
 def null_marker(text: Column) -> Column:

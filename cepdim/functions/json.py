@@ -52,16 +52,17 @@ def field(parsed: Column, path: str, type_name: str = "string") -> Column:
 _NUMBER = r"^-?[0-9]+([.][0-9]+)?(E-?[0-9]+)?$"
 
 
-def exact_field(text: Column, parsed: Column, path: str) -> Column:
-    """Value at ``path`` as a string, with a number exactly as ``text`` spells it, such as ``-23.50`` or ``1e-05``.
+def exact_number(text: Column, value: Column, path: str) -> Column:
+    """``value``, the string at ``path``, with a number exactly as ``text`` spells it, such as ``-23.50`` or ``1e-05``.
 
     JSON readers give numbers back in their own spelling, so the number after the field's name
     is taken from the text if it has the same value.
     """
-    value = field(parsed, path)
     name = path.rsplit(".", 1)[-1]
     spelled = F.regexp_extract(text, rf'"{name}"[ \t\r\n]*:[ \t\r\n]*(-?[0-9][0-9.eE+-]*)', 1)
-    return F.when(value.rlike(_NUMBER) & (spelled.try_cast("double") == value.try_cast("double")), spelled).otherwise(value)
+    # Most values that look like numbers are strings, which a search for the quoted text tells quickly.
+    quoted = F.contains(text, F.concat(F.lit('"'), value, F.lit('"')))
+    return F.when(value.rlike(_NUMBER) & ~quoted & (spelled.try_cast("double") == value.try_cast("double")), spelled).otherwise(value)
 
 
 def present(parsed: Column, path: str) -> Column:
