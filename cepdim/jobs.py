@@ -15,15 +15,15 @@ from __future__ import annotations
 
 import logging
 import time
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cepdim.functions import address as address_fns
 from cepdim.functions.stamps import ingestion_stamps
-from cepdim.operators import audit, batches, discovery, filters, lookups, merge, seen_codes
-from cepdim.plans import discover, enrich, load, recover, requests, resolve
+from cepdim.operators import audit, batches, discovery, filters, lookups, merge, seen_codes, suggestions
+from cepdim.plans import budget, discover, enrich, load, misread, parallel, recover, requests, resolve, update
 from cepdim.schemas import REQUEST_LOG
 from cepdim.session import new_work_dir
 from cepdim.sources import codes as source_codes
@@ -164,6 +164,12 @@ def enrich_source_rows(spark: SparkSession, root: str) -> DataFrame:
     return enrich.enrich_source_rows(t.source_rows, t.source_catalog, t.address_dim, t.code_rejects)
 
 
+def misread_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Source rows whose value the loader drops, garbles or takes for a code although it is none."""
+    t = TableSet(spark, root)
+    return misread.misread_codes(t.source_rows, t.source_catalog)
+
+
 def source_code_profile(spark: SparkSession, root: str, column: str = "postal_code") -> DataFrame:
     """Per source table: rows, nulls, dropped, truncated, distinct and pending codes."""
     t = TableSet(spark, root)
@@ -360,6 +366,12 @@ def directory_requests(spark: SparkSession, root: str) -> DataFrame:
     return resolve.directory_requests(_owner(t), t.lookup_responses)
 
 
+def plan_lookups(spark: SparkSession, root: str) -> DataFrame:
+    """The codes the directory must be asked, in the order of the source rows that each would serve."""
+    t = TableSet(spark, root)
+    return budget.plan_lookups(t.source_rows, t.source_catalog, t.address_dim, t.code_rejects, t.lookup_responses)
+
+
 def geocode_requests(spark: SparkSession, root: str) -> DataFrame:
     """Search texts the geocoder must be asked (again) for pending hits."""
     t = TableSet(spark, root)
@@ -474,6 +486,16 @@ def load_code_lists(spark: SparkSession, root: str, run_ts: datetime | str = RUN
     return result.codes
 
 
+def merge_parallel_loads(spark: SparkSession, root: str, day: date = date(2027, 1, 1)) -> DataFrame:
+    """Load all active sources at the same time, as scheduled on ``day``, and merge what they found."""
+    t = TableSet(spark, root)
+    addresses, rejects, work = _targets(spark, t, "merge-parallel-loads")
+    loads = parallel.load_apart(
+        spark, t.source_rows, t.source_catalog, t.lookup_responses, t.geo_results, addresses, rejects, day, work
+    )
+    return parallel.merge_loads(spark, loads, addresses, rejects, work)
+
+
 def recover_rejects(
     spark: SparkSession, root: str, run_ts: datetime | str = RUN_TS, out_dir: str | None = None
 ) -> DataFrame:
@@ -593,6 +615,33 @@ def dedupe_code_rejects(spark: SparkSession, root: str, out_dir: str | None = No
     return load.stage(audit.dedupe_code_rejects(t.code_rejects), out_dir)
 
 
+def update_addresses(
+    spark: SparkSession, root: str, run_ts: datetime | str = RUN_TS, out_dir: str | None = None
+) -> DataFrame:
+    """The dimension with the texts the directory gave since the rows were loaded, written to a new location."""
+    t = TableSet(spark, root)
+    updated = update.update_addresses(t.address_dim, t.lookup_responses, run_ts)
+    return load.stage(updated, out_dir or new_work_dir(spark, "update") + "/address_dim")
+
+
+def upgrade_coordinates(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The dimension with the coordinates the geocoder has found since, written to a new location."""
+    t = TableSet(spark, root)
+    upgraded = update.upgrade_coordinates(t.address_dim, t.geo_results)
+    return load.stage(upgraded, out_dir or new_work_dir(spark, "upgrade") + "/address_dim")
+
+
+def stray_coordinates(spark: SparkSession, root: str) -> DataFrame:
+    """How far each stored address lies from the middle of its postal area."""
+    return audit.stray_coordinates(TableSet(spark, root).address_dim)
+
+
+def suggest_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Known codes that differ from a rejected one by a single typing error."""
+    t = TableSet(spark, root)
+    return suggestions.suggest_codes(t.code_rejects, t.address_dim)
+
+
 def reject_summary(spark: SparkSession, root: str) -> DataFrame:
     """The reject table summarised per source table."""
     return audit.reject_summary(TableSet(spark, root).code_rejects)

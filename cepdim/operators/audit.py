@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cepdim.frames import first_by
+from cepdim.functions.geography import great_circle_km, is_place
 from cepdim.functions.stamps import time_of_day_micros
 from cepdim.schemas import ADDRESS_COLUMNS, REJECT_COLUMNS
 
-_CODE_FORMAT = r"^[0-9]{8}$"
+_CODE_FORMAT = r"^[0-9]{8}\z"
 
 
 def dual_listed_codes(addresses: DataFrame, rejects: DataFrame) -> DataFrame:
@@ -106,3 +107,27 @@ def geocode_coverage(addresses: DataFrame) -> DataFrame:
         F.count(F.when(F.col("latitude").isNull() | F.col("longitude").isNull(), 1)).alias("null_coordinate_rows"),
     )
     return counts.withColumn("osm_share", F.col("osm_rows") / F.col("rows"))
+
+
+def stray_coordinates(addresses: DataFrame) -> DataFrame:
+    """``zipcode, area, area_codes, distance_km``: how far each address lies from the middle of its postal area.
+
+    An area is the first five digits of a code, so it has at most 1,000 codes.  Its middle is the
+    median latitude and the median longitude of its places, which one wrong place hardly moves.  Only keys
+    of eight digits with both coordinates are listed, each once as ``dedupe_address_dim`` keeps it.  The
+    distance is null for coordinates out of range, which count for no area.
+    """
+    rows = dedupe_address_dim(addresses).where(
+        F.col("zipcode").rlike(_CODE_FORMAT) & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    )
+    valid = is_place(F.col("latitude"), F.col("longitude"))
+    area = Window.partitionBy("area")
+    middle = [F.median(F.when(valid, F.col(c).cast("double"))).over(area) for c in ("latitude", "longitude")]
+    placed = rows.withColumn("area", F.substring("zipcode", 1, 5)).select(
+        "zipcode", "area", "latitude", "longitude", valid.alias("valid"),
+        F.count(F.when(valid, 1)).over(area).alias("area_codes"),
+        middle[0].alias("middle_latitude"),
+        middle[1].alias("middle_longitude"),
+    )
+    distance = great_circle_km(*map(F.col, ("latitude", "longitude", "middle_latitude", "middle_longitude")))
+    return placed.select("zipcode", "area", "area_codes", F.when(F.col("valid"), distance).alias("distance_km"))

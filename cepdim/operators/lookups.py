@@ -20,10 +20,10 @@ from cepdim.functions.address import (
     parse_address,
     to_coordinate,
 )
+from cepdim.functions.geography import great_circle_km, is_place
 from cepdim.session import materialize
 
 OK_STATUS = 200
-EARTH_RADIUS_KM = 6371.0
 
 
 def best_responses(responses: DataFrame) -> DataFrame:
@@ -193,12 +193,9 @@ def geocode_distance(responses: DataFrame, geocodes: DataFrame) -> DataFrame:
         coordinate_from_double(F.col("geo_lat")).alias("lat_b"),
         coordinate_from_double(F.col("geo_lon")).alias("lon_b"),
     ).where(F.col("lat_a").isNotNull() & F.col("lon_a").isNotNull())
-    lat_a, lon_a, lat_b, lon_b = (F.radians(F.col(c).cast("double")) for c in ("lat_a", "lon_a", "lat_b", "lon_b"))
-    chord = F.pow(F.sin((lat_a - lat_b) / 2), 2) + F.cos(lat_a) * F.cos(lat_b) * F.pow(F.sin((lon_a - lon_b) / 2), 2)
-    in_range = (F.greatest(F.abs("lat_a"), F.abs("lat_b")) <= 90) & (F.greatest(F.abs("lon_a"), F.abs("lon_b")) <= 180)
-    known = in_range & F.col("lat_b").isNotNull() & F.col("lon_b").isNotNull()
-    distance = 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
-    return points.select("request_code", "geo_query", F.when(known, distance).alias("distance_km"))
+    in_range = is_place(F.col("lat_a"), F.col("lon_a")) & is_place(F.col("lat_b"), F.col("lon_b"))
+    distance = great_circle_km(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b"))
+    return points.select("request_code", "geo_query", F.when(in_range, distance).alias("distance_km"))
 
 
 def lookup_addresses(codes: DataFrame, responses: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def seen_bitmap(*targets: DataFrame) -> DataFrame:
     keys = targets[0].select("zipcode")
     for target in targets[1:]:
         keys = keys.unionByName(target.select("zipcode"))
-    code = F.when(F.col("zipcode").rlike("^[0-9]{8}$"), F.col("zipcode")).cast("int")
+    code = F.when(F.col("zipcode").rlike(r"^[0-9]{8}\z"), F.col("zipcode")).cast("int")
     codes = keys.where(F.col("zipcode").isNotNull()).select(code.alias("code"))
     bit = F.expr("shiftleft(1L, code & 63)")
     return codes.groupBy(_block(F.col("code")).alias("block")).agg(
@@ -41,10 +41,21 @@ def _word(code: Column) -> Column:
 
 def drop_seen(rows: DataFrame, *targets: DataFrame) -> DataFrame:
     """``rows`` without those whose normalised ``zipcode`` is a key of any of the targets.  Null codes stay."""
+    joined, is_seen = _looked_up(rows, "left", *targets)
+    return joined.where(~F.coalesce(is_seen, F.lit(False))).select(*rows.columns)
+
+
+def keep_seen(rows: DataFrame, *targets: DataFrame) -> DataFrame:
+    """Those of ``rows`` whose normalised ``zipcode`` is a key of any of the targets."""
+    joined, is_seen = _looked_up(rows, "inner", *targets)
+    return joined.where(is_seen).select(*rows.columns)
+
+
+def _looked_up(rows: DataFrame, how: str, *targets: DataFrame) -> tuple[DataFrame, Column]:
+    """``rows`` with their part of the bitmap, and whether it holds their code."""
     bitmap = seen_bitmap(*targets)
     bitmap = bitmap.withColumnsRenamed({name: f"_seen_{name}" for name in bitmap.columns})
     code = F.col("zipcode").cast("int")
     word = F.get(F.array(*[f"_seen_word{i}" for i in range(WORDS)]), _word(code))
     is_seen = F.getbit(word, code.bitwiseAND(63)) == 1
-    joined = rows.join(F.broadcast(bitmap), _block(code) == F.col("_seen_block"), "left")
-    return joined.where(~F.coalesce(is_seen, F.lit(False))).select(*rows.columns)
+    return rows.join(F.broadcast(bitmap), _block(code) == F.col("_seen_block"), how), is_seen

@@ -45,7 +45,12 @@ def code_owner(source: DataFrame, catalog: DataFrame, addresses: DataFrame, reje
     ``source_rank`` holding it, on ties the first by name) and ``n_sources``, the number of active sources
     holding it.  All sources are read in one scan of ``source``.
     """
-    rows = kept_or_null(read_source_codes(source, catalog)).select("zipcode", "source_rank", "table_origin")
+    return owned_codes(read_source_codes(source, catalog), addresses, rejects)
+
+
+def owned_codes(raw: DataFrame, addresses: DataFrame, rejects: DataFrame) -> DataFrame:
+    """``code_owner`` for codes already read: ``table_origin, source_rank, raw_code``."""
+    rows = kept_or_null(raw).select("zipcode", "source_rank", "table_origin")
     owners = drop_seen(rows, addresses, rejects).distinct().groupBy("zipcode").agg(
         F.min(F.struct("source_rank", "table_origin")).alias("owner"), F.count(F.lit(1)).alias("n_sources")
     )

@@ -17,6 +17,21 @@ ADDRESS_FIELDS = (
 )
 
 
+def read_all_codes(source: DataFrame, catalog: DataFrame, default_column: str = "postal_code") -> DataFrame:
+    """``row_id, table_origin, raw_code`` of every source row, from the column that the catalog names for its origin.
+
+    Inactive sources count too.  Origins that the catalog lacks are read from ``default_column``.
+    """
+    chosen = first_by(catalog.select("table_origin", "source_rank", "code_column"), ["table_origin"], [F.col("source_rank")])
+    columns = sorted({default_column, *(r["code_column"] for r in chosen.select("code_column").distinct().collect())})
+    return (
+        source.select("row_id", "table_origin", *columns)
+        .join(broadcast_if_small(chosen.select("table_origin", "code_column")), "table_origin", "left")
+        .withColumn("code_column", F.coalesce("code_column", F.lit(default_column)))
+        .select("row_id", "table_origin", code_choice(source, "code_column", columns).alias("raw_code"))
+    )
+
+
 def enrich_source_rows(
     source: DataFrame, catalog: DataFrame, addresses: DataFrame, rejects: DataFrame, default_column: str = "postal_code"
 ) -> DataFrame:
@@ -28,15 +43,7 @@ def enrich_source_rows(
     addresses of codes that hold many source rows are broadcast, so these rows are not gathered
     in one task.
     """
-    chosen = first_by(catalog.select("table_origin", "source_rank", "code_column"), ["table_origin"], [F.col("source_rank")])
-    columns = sorted({default_column, *(r["code_column"] for r in chosen.select("code_column").distinct().collect())})
-    raw = (
-        source.select("row_id", "table_origin", *columns)
-        .join(broadcast_if_small(chosen.select("table_origin", "code_column")), "table_origin", "left")
-        .withColumn("code_column", F.coalesce("code_column", F.lit(default_column)))
-        .select("row_id", "table_origin", code_choice(source, "code_column", columns).alias("raw_code"))
-    )
-    rows = kept_or_null(raw).select("row_id", "table_origin", "zipcode")
+    rows = kept_or_null(read_all_codes(source, catalog, default_column)).select("row_id", "table_origin", "zipcode")
 
     known = dedupe_address_dim(addresses).select("zipcode", F.lit("known").alias("status"), *ADDRESS_FIELDS)
     rejected = (
