@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cepdim.llm.sampling import bounded_sample
+from cepdim.llm.sampling import is_sampled
 from cepdim.llm.words import text_blocks
 
 # Weights for n-grams and for whole words.
@@ -38,21 +38,22 @@ class LanguageModel:
     moves: np.ndarray
 
 
-def fit_languages(docs: DataFrame, per_language: int = 250) -> LanguageModel | None:
+def fit_languages(docs: DataFrame, per_language: int = 250, longest: int = 20_000) -> LanguageModel | None:
     """Fit on about ``per_language`` documents of each language.
 
     ``docs`` needs ``doc_id``, ``text`` and ``lang``; rows without text or language are
-    ignored.  Without any row left the result is None.
+    ignored.  Without any row left the result is None.  A text of more than ``longest``
+    characters is represented by that many from a random place, so what is collected is bounded for each language.
+    One scan counts the languages and one more takes the documents, however many languages there are.
     """
     known = docs.where("lang is not null and length(text) > 0").select("doc_id", "text", "lang")
-    counts = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
-    if not counts:
+    # One row for each language.
+    counts = F.broadcast(known.groupBy("lang").count())
+    chosen = known.join(counts, "lang").where(is_sampled("doc_id", per_language, F.col("count")))
+    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - longest, F.lit(0)) + 1).cast("int") + 1
+    found = sorted(chosen.select("doc_id", F.substring("text", start, F.lit(longest)).alias("text"), "lang").collect())
+    if not found:
         return None
-    samples = [bounded_sample(known.where(F.col("lang") == k), "doc_id", per_language, n) for k, n in counts.items()]
-    rows = samples[0]
-    for more in samples[1:]:
-        rows = rows.unionByName(more)
-    found = sorted(rows.collect())
     return fit_field([row["text"].encode() for row in found], [row["lang"] for row in found])
 
 

@@ -14,10 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from cepdim.session import materialize
+
 # Steps in which a dimension, and the order of rows that agree in it, are measured.
 STEPS = 4096
-# Splits are broadcast, about 50 bytes each, so the tree is held to this many leaves.
-MAX_LEAVES = 1 << 17
+# Splits of so many leaves are broadcast, at about 50 bytes each.  The splits of more leaves are joined by a shuffle,
+# which spreads well, since leaves have about the same weight.
+BROADCAST_LEAVES = 1 << 17
+# Levels of the tree after which the rows are stored with their leaves, so that plans stay short.
+STORED_LEVELS = 4
 
 
 def split_into_leaves(rows: DataFrame, dimensions: list[str], weight: str, target: float) -> DataFrame:
@@ -29,19 +34,26 @@ def split_into_leaves(rows: DataFrame, dimensions: list[str], weight: str, targe
     The number of leaves is a power of two.  Where the median value of a dimension is shared by
     many rows they are split among themselves, so leaves differ by little more than
     the largest rows.  Rows heavier than ``target`` get a leaf that exceeds it.  An empty
-    table stays empty.
+    table stays empty.  Rows that are equal in all columns stay together.  A column of ``rows`` that is
+    named ``leaf`` itself is replaced.
     """
+    # Columns get numbers for names, so that none clashes with those added here.
+    names = rows.columns
+    numbers = {name: f"c{i}" for i, name in enumerate(names)}
+    rows = rows.toDF(*numbers.values())
+    dimensions, weight = [numbers[d] for d in dimensions], numbers[weight]
     total = rows.agg(F.sum(weight)).first()[0] or 0
     depth = max(0, math.ceil(math.log2(max(1.0, total / target))))
-    if 2**depth > MAX_LEAVES:
-        raise ValueError(f"{total} at {target} for each leaf needs more than {MAX_LEAVES} leaves")
     places = _places(rows, dimensions)
-    named = rows.withColumn("leaf", F.lit(0)).withColumns(
-        {"_at": F.array(*places), "_tie": F.pmod(F.xxhash64(*rows.columns), F.lit(STEPS)).cast("int")}
-    )
-    for _ in range(depth):
-        named = _split(named, len(dimensions), weight)
-    return named.drop("_at", "_tie")
+    named = rows.withColumn("leaf", F.lit(0)).withColumn("_at", F.array(*places))
+    for level in range(depth):
+        if level and level % STORED_LEVELS == 0:
+            named = materialize(named, "tree-level")
+        # Every level orders rows that agree anew, so that they can be split any number of times.
+        tie = F.pmod(F.xxhash64(F.lit(level), *rows.columns), F.lit(STEPS)).cast("int")
+        named = _split(named, len(dimensions), weight, tie, 2**level <= BROADCAST_LEAVES)
+    kept = [F.col(numbers[name]).alias(name) for name in names if name.lower() != "leaf"]
+    return named.select(*kept, "leaf")
 
 
 def _places(rows: DataFrame, dimensions: list[str]) -> list[Column]:
@@ -63,28 +75,31 @@ def _places(rows: DataFrame, dimensions: list[str]) -> list[Column]:
     return places
 
 
-def _split(rows: DataFrame, dimensions: int, weight: str) -> DataFrame:
-    """Replace every leaf by two halves of about the same weight."""
+def _split(rows: DataFrame, dimensions: int, weight: str, tie: Column, few: bool) -> DataFrame:
+    """Replace every leaf by two halves of about the same weight; ``few`` leaves have their splits broadcast."""
+    sent = F.broadcast if few else (lambda splits: splits)
     w = F.col(weight)
     tenths = F.array(F.lit(0.1), F.lit(0.5), F.lit(0.9))
     medians = rows.groupBy("leaf").agg(
         *(F.percentile(F.col("_at")[i], tenths, w).alias(f"q{i}") for i in range(dimensions))
     )
-    widest = F.greatest(
-        *(
-            F.struct((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]).alias("width"), F.lit(-i).alias("axis"),
-                     F.floor(F.col(f"q{i}")[1]).alias("value"))
-            for i in range(dimensions)
+    widest = F.array_max(
+        F.array(
+            *(
+                F.struct((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]).alias("width"), F.lit(-i).alias("axis"),
+                         F.floor(F.col(f"q{i}")[1]).alias("value"))
+                for i in range(dimensions)
+            )
         )
     )
     axes = medians.select("leaf", widest.alias("widest")).select(
         "leaf", (-F.col("widest.axis")).alias("_axis"), F.col("widest.value").alias("_median")
     )
-    axes = rows.sparkSession.createDataFrame(axes.collect(), axes.schema)  # one row for each leaf
+    axes = materialize(axes, "tree-axes")
     at = F.col("_at")[F.col("_axis")]
     # Rows below the median come first, those on it in the order of their hash, the others last.
-    place = F.when(at < F.col("_median"), -1).when(at == F.col("_median"), F.col("_tie")).otherwise(STEPS)
-    placed = rows.join(F.broadcast(axes), "leaf").withColumn("_place", place)
+    place = F.when(at < F.col("_median"), -1).when(at == F.col("_median"), tie).otherwise(STEPS)
+    placed = rows.join(sent(axes), "leaf").withColumn("_place", place)
     upto = Window.partitionBy("leaf").orderBy("_place")
     # At most STEPS + 2 sums for each leaf.
     sums = placed.groupBy("leaf", "_place").agg(F.sum(w).alias("_sum"))
@@ -94,10 +109,9 @@ def _split(rows: DataFrame, dimensions: int, weight: str) -> DataFrame:
         .groupBy("leaf")
         .agg(F.min(F.struct("_off", "_place"))["_place"].alias("_cut"))
     )
-    cuts = axes.join(cuts, "leaf")
-    cuts = rows.sparkSession.createDataFrame(cuts.collect(), cuts.schema)
+    cuts = materialize(axes.join(cuts, "leaf"), "tree-cuts")
     return (
-        rows.join(F.broadcast(cuts), "leaf")
+        rows.join(sent(cuts), "leaf")
         .withColumn("leaf", 2 * F.col("leaf") + (place > F.col("_cut")).cast("int"))
         .drop("_axis", "_median", "_cut")
     )
