@@ -42,7 +42,12 @@ def parse_address(df: DataFrame, body: str = "body") -> DataFrame:
     cols.append(F.coalesce(is_obj & present(F.col("_parsed"), "$.estado"), F.lit(False)).alias("has_estado"))
     # A step of its own, so that each value is taken from the parsed body once.
     exact = {name: exact_number(F.col(body), F.col(name), path) for name, path in ADDRESS_FIELDS}
-    return parsed.select("*", *cols).drop("_parsed").withColumns(exact)
+    names = ["is_object", *exact, "has_cidade", "has_estado"]
+    found = F.struct(*[exact.get(name, F.col(name)).alias(name) for name in names])
+    # Exploding a list of one keeps later filters behind the parsing.  Spark would otherwise repeat
+    # the parsing inside them for every mention of a field.
+    taken = parsed.select("*", *cols).withColumn("_found", F.explode(F.array(found)))
+    return taken.drop("_parsed", *names).select("*", "_found.*").drop("_found")
 
 
 def null_marker(text: Column) -> Column:

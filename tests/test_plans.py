@@ -2,6 +2,7 @@
 
 import os
 
+from cepdim import jobs
 from cepdim.plans import discover, resolve
 from cepdim.sources.tables import TableSet
 
@@ -51,3 +52,9 @@ def test_answers_are_filtered_before_the_best_is_chosen(spark, data_root):
         scan = next(i for i, line in enumerate(lines) if table in line)
         above = [line for line in reversed(lines[:scan]) if "LeftSemi" in line or "Aggregate" in line]
         assert "LeftSemi" in above[0]
+
+
+def test_parsing_is_not_repeated_in_a_filter(spark, data_root):
+    plan = _plan(jobs.geocode_query(spark, os.path.join(data_root, "sf0.001")))
+    assert "parseJson" in plan
+    assert not any("parseJson" in line for line in plan.splitlines() if "Filter" in line)
