@@ -55,6 +55,7 @@ def test_answers_are_filtered_before_the_best_is_chosen(spark, data_root):
 
 
 def test_parsing_is_not_repeated_in_a_filter(spark, data_root):
-    plan = _plan(jobs.geocode_query(spark, os.path.join(data_root, "sf0.001")))
-    assert "parseJson" in plan
-    assert not any("parseJson" in line for line in plan.splitlines() if "Filter" in line)
+    for job in (jobs.geocode_query, jobs.geocode_text_variants):
+        plan = _plan(job(spark, os.path.join(data_root, "sf0.001")))
+        assert "parseJson" in plan
+        assert not any("parseJson" in line for line in plan.splitlines() if "Filter" in line)
