@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from cepdim.operators.numbering import number_in_order
 from cepdim.schemas import GEO_RESULTS, LOOKUP_RESPONSES
-from cepdim.session import materialize, read_if_exists
+from cepdim.session import new_work_dir, read_if_exists
 
 # The HTTP status of a service that wants fewer calls.
 TOO_MANY_CALLS = 429
@@ -62,6 +62,25 @@ def fetch_lookups(
     for fewer calls.  The task then waits ``first_pause_s``, twice as long each further time, and
     asks again, at most ``tries`` times in all; the last answer counts.
     """
+    spread = _distinct(keys, key_column).repartition(partitions)
+    return _ask(spread, fetch, schema, key_column, min_interval_s, on_error, first_pause_s, tries)
+
+
+def _distinct(keys: DataFrame, key_column: str) -> DataFrame:
+    return keys.select(key_column).where(F.col(key_column).isNotNull()).distinct()
+
+
+def _ask(
+    keys: DataFrame,
+    fetch: Fetch,
+    schema: StructType,
+    key_column: str,
+    min_interval_s: float = 0.0,
+    on_error: Callable[[str, BaseException], dict[str, Any]] | None = None,
+    first_pause_s: float = 1.0,
+    tries: int = 5,
+) -> DataFrame:
+    """``fetch_lookups`` for distinct keys that are already spread over the tasks that shall call."""
     key_field = schema.fields[0].name
     other = [f.name for f in schema.fields[1:]]
     on_error = on_error or _FAILURES[key_field]
@@ -93,8 +112,7 @@ def fetch_lookups(
                 out.append(row)
             yield pd.DataFrame(out, columns=[key_field, *other])
 
-    distinct = keys.select(F.col(key_column)).where(F.col(key_column).isNotNull()).distinct()
-    return distinct.repartition(partitions).mapInPandas(call_all, schema)
+    return keys.mapInPandas(call_all, schema)
 
 
 def fetch_with_journal(
@@ -114,15 +132,17 @@ def fetch_with_journal(
     asks only for keys without an answer there.  ``options`` are those of ``fetch_lookups``.
     """
     spark = keys.sparkSession
-    missing = keys.select(key_column).where(F.col(key_column).isNotNull()).distinct()
+    missing = _distinct(keys, key_column)
     answered = read_if_exists(spark, journal)
     if answered is not None:
         missing = missing.join(answered.select(F.col(schema.names[0]).alias(key_column)), key_column, "left_anti")
     numbered = number_in_order(missing, key_column, "number")
-    due = materialize(numbered.withColumn("chunk", F.floor((F.col("number") - 1) / (chunk * partitions))), "due-keys")
-    last = due.agg(F.max("chunk")).first()[0]
-    for i in range(0 if last is None else last + 1):
-        rows = fetch_lookups(due.where(F.col("chunk") == i), fetch, schema, partitions, key_column, **options)
+    # A folder for each chunk, so that asking for one does not read the keys of all others.
+    due, chunks = new_work_dir(spark, "due-keys"), F.floor((F.col("number") - 1) / (chunk * partitions))
+    numbered.select(key_column, chunks.alias("chunk")).write.partitionBy("chunk").parquet(due)
+    for i in range(-(-numbered.count() // (chunk * partitions))):
+        part = spark.read.schema(StructType([keys.schema[key_column]])).parquet(f"{due}/chunk={i}")
+        rows = _ask(part.repartition(partitions), fetch, schema, key_column, **options)
         rows.write.mode("append").parquet(journal)
     stored = read_if_exists(spark, journal)
     return spark.createDataFrame([], schema) if stored is None else spark.read.schema(schema).parquet(journal)

@@ -77,6 +77,20 @@ def test_a_stopped_run_repeats_at_most_one_chunk_of_calls(spark, scratch):
     assert len(_calls(notes)) == len(calls)
 
 
+def test_no_chunk_reads_the_keys_of_another(spark, scratch, monkeypatch):
+    keys, read = spark.createDataFrame([(f"010010{i:02d}",) for i in range(40)], "key string"), []
+    ask = type(keys).mapInPandas
+
+    def noted(frame, *args, **options):
+        read.extend(frame.inputFiles())
+        return ask(frame, *args, **options)
+
+    monkeypatch.setattr(type(keys), "mapInPandas", noted)
+    rows = fetch_with_journal(keys, Directory(), LOOKUP_RESPONSES, 2, os.path.join(scratch, "journal"), chunk=5)
+    assert rows.count() == 40 and len(read) >= 4
+    assert len(read) == len(set(read))
+
+
 def test_no_keys_give_an_empty_table(spark, scratch):
     keys = spark.createDataFrame([], "key string")
     assert fetch_with_journal(keys, Directory(), LOOKUP_RESPONSES, 2, os.path.join(scratch, "journal")).count() == 0
