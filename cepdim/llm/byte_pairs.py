@@ -27,6 +27,8 @@ from cepdim.llm.words import text_blocks
 # Characters of words that a worker remembers before it starts afresh, words of a text that are looked up
 # at once, and characters merged by one query.  They bound memory, not what is encoded.
 REMEMBERED, LOOKED_UP, MERGED = 5_000_000, 1_000_000, 1_000_000
+# Bytes of texts or ids that a worker turns into rows at once, which take many times that.
+BLOCK = 1_000_000
 
 # Tokens are written as the characters after the first 65,536, so that one word is one string.
 _MERGE = """
@@ -87,7 +89,7 @@ def decode_ids(encoded: DataFrame, ranks_file: str) -> DataFrame:
 
 def _encode(batches: Iterable[pa.RecordBatch], ranks_file: str) -> Iterator[pa.RecordBatch]:
     tokenizer = _tokenizer(ranks_file)
-    for part, texts in text_blocks(batches, max_bytes=4_000_000):
+    for part, texts in text_blocks(batches, max_bytes=BLOCK):
         ids = tokenizer.encode([(t or b"").decode() for t in texts])
         yield pa.RecordBatch.from_arrays(
             [
@@ -101,7 +103,7 @@ def _encode(batches: Iterable[pa.RecordBatch], ranks_file: str) -> Iterator[pa.R
 
 def _decode(batches: Iterable[pa.RecordBatch], ranks_file: str) -> Iterator[pa.RecordBatch]:
     tokenizer = _tokenizer(ranks_file)
-    for part, ids in text_blocks(batches, max_bytes=4_000_000, text="ids"):
+    for part, ids in text_blocks(batches, max_bytes=BLOCK, text="ids"):
         decoded = tokenizer.decode([x or b"" for x in ids])
         yield pa.RecordBatch.from_arrays(
             [*part.columns[:-1], pa.array(decoded, pa.binary())],

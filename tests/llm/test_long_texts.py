@@ -2,10 +2,11 @@
 
 import hashlib
 
+import pyarrow as pa
 import pytest
 import tokenizers
 
-from cepdim.llm import jobs
+from cepdim.llm import byte_pairs, jobs
 from cepdim.llm.byte_pairs import encode_texts
 from cepdim.llm.packing import pack_documents
 from cepdim.llm.vocabulary import ranked_encoding
@@ -48,3 +49,17 @@ def test_byte_pairs_of_a_long_text(spark, texts, name):
     ranks = jobs.vocabulary("byte_bpe_multi_50k.tiktoken")
     found = encode_texts(documents(spark, [texts[name], None]), ranks).collect()
     assert bytes(found[0]["ids"]) == ranked_encoding(ranks)(texts[name]) and found[1]["n_tokens"] == 0
+
+
+def test_ids_are_decoded_in_small_blocks(monkeypatch):
+    sizes = []
+
+    class Noted:
+        def decode(self, texts):
+            sizes.append(sum(map(len, texts)))
+            return [b""] * len(texts)
+
+    monkeypatch.setattr(byte_pairs, "_tokenizer", lambda ranks_file: Noted())
+    batch = pa.record_batch([pa.array(range(1000)), pa.array([bytes(4000)] * 1000)], names=["doc_id", "ids"])
+    assert sum(part.num_rows for part in byte_pairs._decode([batch], "")) == 1000
+    assert sum(sizes) == 4_000_000 and max(sizes) <= 1_000_000
