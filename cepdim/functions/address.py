@@ -1,5 +1,7 @@
 """Address-directory responses: field extraction, null markers, coordinates, search text."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,25 +25,26 @@ ADDRESS_FIELDS = (
 _NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def parse_address(df: DataFrame, body: str = "body") -> DataFrame:
+def parse_address(df: DataFrame, body: str = "body", fields: Collection[str] | None = None) -> DataFrame:
     """Add the parsed fields of the JSON response in column ``body``.
 
     Adds ``is_object`` (the body is a JSON object), the eight fields of
-    ``ADDRESS_FIELDS`` and ``has_cidade`` / ``has_estado`` (the parent object is
-    present and not JSON null; an empty object counts as present).  Strings come
-    back with escapes decoded and otherwise unchanged, numbers as their text,
-    and absent keys or JSON null as null.  When the body is not an object every
-    field is null.  The body is parsed once per row.
+    ``ADDRESS_FIELDS`` (or only those named in ``fields``) and ``has_cidade`` /
+    ``has_estado`` (the parent object is present and not JSON null; an empty object
+    counts as present).  Strings come back with escapes decoded and otherwise
+    unchanged, numbers as their text, and absent keys or JSON null as null.
+    When the body is not an object every field is null.  The body is parsed once per row.
     """
+    wanted = [(name, path) for name, path in ADDRESS_FIELDS if fields is None or name in fields]
     parsed = df.withColumn("_parsed", parse_json(F.col(body)))
     is_obj = is_json_object(F.col(body), F.col("_parsed"))
     cols = [is_obj.alias("is_object")]
-    for name, path in ADDRESS_FIELDS:
+    for name, path in wanted:
         cols.append(F.when(is_obj, field(F.col("_parsed"), path)).alias(name))
     cols.append(F.coalesce(is_obj & present(F.col("_parsed"), "$.cidade"), F.lit(False)).alias("has_cidade"))
     cols.append(F.coalesce(is_obj & present(F.col("_parsed"), "$.estado"), F.lit(False)).alias("has_estado"))
     # A step of its own, so that each value is taken from the parsed body once.
-    exact = {name: exact_number(F.col(body), F.col(name), path) for name, path in ADDRESS_FIELDS}
+    exact = {name: exact_number(F.col(body), F.col(name), path) for name, path in wanted}
     names = ["is_object", *exact, "has_cidade", "has_estado"]
     found = F.struct(*[exact.get(name, F.col(name)).alias(name) for name in names])
     # Exploding a list of one keeps later filters behind the parsing.  Spark would otherwise repeat

@@ -131,6 +131,18 @@ def parsed_responses(best: DataFrame) -> DataFrame:
     )
 
 
+def search_texts(best: DataFrame) -> DataFrame:
+    """``request_code, geo_query`` of the directory hits among the best responses.
+
+    Gives the texts of ``parsed_responses``, but parses only successful calls and takes
+    only the fields that the text is made of, which is much of the work on large tables.
+    """
+    answered = best.where(F.col("http_status") == OK_STATUS)
+    parsed = parse_address(answered, fields=("cep", "logradouro", "city_name"))
+    text = geocode_query(F.col("cep"), F.col("logradouro"), F.col("city_name"))
+    return parsed.where(directory_status() == "found").select("request_code", text.alias("geo_query"))
+
+
 def attach_geocodes(parsed: DataFrame, best_geo: DataFrame) -> DataFrame:
     """Attach ``geo_lat, geo_lon, geo_failed, matched`` of the best geocode to directory hits.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cepdim.operators.fetch import Fetch, fetch_with_journal
-from cepdim.operators.lookups import best_responses, parsed_responses, responses_to
+from cepdim.operators.lookups import best_responses, responses_to, search_texts
 from cepdim.plans.discover import code_owner
 from cepdim.plans.load import load_outcomes, stage
 from cepdim.plans.resolve import directory_requests, geocode_requests, resolve_codes
@@ -57,7 +57,7 @@ def refresh_with_calls(
     loaded = load_outcomes(
         spark, resolve_codes(pending, responses, geocodes, run_ts), addresses, rejects, run_ts, work_dir
     )
-    texts = parsed_responses(best_responses(responses_to(pending, "zipcode", responses))).select(
+    texts = search_texts(best_responses(responses_to(pending, "zipcode", responses))).select(
         F.col("request_code").alias("zipcode"), "geo_query"
     )
     called = {

@@ -19,6 +19,7 @@ from cepdim.operators.lookups import (
     geocodes_of,
     parsed_responses,
     responses_to,
+    search_texts,
 )
 from cepdim.schemas import ADDRESS_COLUMNS
 from cepdim.session import materialize
@@ -86,8 +87,7 @@ def resolve_codes(
 def pending_hits(pending: DataFrame, responses: DataFrame) -> DataFrame:
     """``request_code, geo_query`` of the pending codes whose best response is a hit, stored once."""
     codes = materialize(pending.select(F.col("zipcode").alias("request_code")), "pending-codes")
-    parsed = parsed_responses(best_responses(responses_to(codes, "request_code", responses)))
-    return materialize(parsed.where(F.col("geo_query").isNotNull()).select("request_code", "geo_query"), "pending-hits")
+    return materialize(search_texts(best_responses(responses_to(codes, "request_code", responses))), "pending-hits")
 
 
 def directory_requests(pending: DataFrame, responses: DataFrame) -> DataFrame:

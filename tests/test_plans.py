@@ -59,3 +59,10 @@ def test_parsing_is_not_repeated_in_a_filter(spark, data_root):
         plan = _plan(job(spark, os.path.join(data_root, "sf0.001")))
         assert "parseJson" in plan
         assert not any("parseJson" in line for line in plan.splitlines() if "Filter" in line)
+
+
+def test_search_texts_take_only_their_own_fields(spark, data_root):
+    for job in (jobs.geocode_query, jobs.geocode_text_variants):
+        plan = _plan(job(spark, os.path.join(data_root, "sf0.001")))
+        assert "$.logradouro" in plan
+        assert not any(path in plan for path in ("$.complemento", "$.bairro", "$.latitude", "$.longitude"))

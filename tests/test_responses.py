@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from cepdim.functions.address import geocode_query, null_marker, parse_address, to_coordinate
 from cepdim.functions.stamps import ingestion_stamps, time_of_day_micros
-from cepdim.operators.lookups import best_geocodes, best_responses, classified_responses, geocode_text_variants
+from cepdim.operators.lookups import (
+    best_geocodes,
+    best_responses,
+    classified_responses,
+    geocode_text_variants,
+    search_texts,
+)
 
 FULL = (
     '{"cep": "%s", "logradouro": "Rua A", "complemento": "", "bairro": "B",'
@@ -142,6 +148,23 @@ def test_geocode_query_keeps_empty_slots(spark):
     assert got == ["01001000  Sao Paulo", "01001000 Rua "]
 
 
+def test_only_hits_have_search_texts(spark):
+    hit = '{"cep": "01001000", "logradouro": %s, "cidade": {"nome": "C"}, "estado": {}}'
+    rows = [
+        ("1", 200, hit % '"Rua A"'),
+        ("2", 200, hit % "1.50"),
+        ("3", 200, hit % "null"),
+        ("4", 503, hit % '"Rua A"'),
+        ("5", None, hit % '"Rua A"'),
+        ("6", 200, '{"cep": "01001000", "cidade": null, "estado": {}}'),
+        ("7", 200, '{"cep": null, "cidade": {}, "estado": {}}'),
+        ("8", 200, None),
+    ]
+    best = spark.createDataFrame(rows, "request_code string, http_status int, body string")
+    assert {r["request_code"]: r["geo_query"] for r in search_texts(best).collect()} == {
+        "1": "01001000 Rua A C", "2": "01001000 1.50 C", "3": "01001000  C"}
+
+
 def test_stamps_ignore_session_time_zone(spark):
     previous = spark.conf.get("spark.sql.session.timeZone")
     try:
